@@ -1,0 +1,26 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join facts to a lookup table, broadcasting the lookup only when it is proven small.
+
+    The lookup side is counted first (after its filters and projection). Above
+    the bound the join shuffles both sides and adaptive execution splits hot
+    keys, so a hot aircraft does not stall one task.
+    """
+    small = lookup.count() <= max_rows
+    return facts.join(F.broadcast(lookup) if small else lookup, on=on, how=how)
