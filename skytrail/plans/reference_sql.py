@@ -18,10 +18,18 @@ _IDS = {3: "SID", 4: "AID", 6: "FID"}
 
 FIELDS_22 = "MT, TT, SID, AID, Hex, FID, DMG, TMG, DML, TML, CS, Alt, GS, Trk, Lat, Lng, VR, Sq, Alrt, Emer, SPI, Gnd"
 
-# Every distinct queue message with its verdict and typed fields.
-CLASSIFIED_CTE = f"""
-feed AS (SELECT DISTINCT msg_id, publish_time, value FROM sbs_feed),
-decoded AS (SELECT *, try(decode(value)) AS txt FROM feed),
+# Each distinct queue message as (msg_id, publish_time, value, txt); txt is NULL for bad UTF-8.
+FEED_SOURCE = "SELECT DISTINCT msg_id, publish_time, value, try(decode(value)) AS txt FROM sbs_feed"
+
+
+def classified_cte(source: str) -> str:
+    """CTEs ``classified`` (every payload with its verdict) and ``accepted`` over a payload source."""
+    return _CLASSIFIED.replace("{source}", source)
+
+
+# Every payload of the source with its verdict and typed fields.
+_CLASSIFIED = f"""
+decoded AS ({{source}}),
 matched AS (
   SELECT *, CASE WHEN txt IS NOT NULL THEN regexp_extract(txt, '{MESSAGE_PATTERN}', 1) END AS msg
   FROM decoded),
@@ -49,6 +57,8 @@ classified AS (
   FROM typed),
 accepted AS (SELECT * FROM classified WHERE reason IS NULL)"""
 
+CLASSIFIED_CTE = classified_cte(FEED_SOURCE)
+
 ACCEPTED_MESSAGES = f"WITH {CLASSIFIED_CTE}\nSELECT msg_id, msg AS message FROM accepted"
 
 REJECTED_PAYLOADS = f"WITH {CLASSIFIED_CTE}\nSELECT msg_id, publish_time, value, reason FROM classified WHERE reason IS NOT NULL"
@@ -62,7 +72,7 @@ SELECT msg_id, Hex, MG, publish_time, (epoch_us(publish_time) - epoch_us(MG)) /
 FROM accepted WHERE epoch_us(publish_time) - epoch_us(MG) > 180000000"""
 
 # Sessions over one window per aircraft; {where} limits the messages (e.g. to on-time ones).
-_SESSIONS_CTE = CLASSIFIED_CTE + """,
+_SESSIONS = """
 kept AS (SELECT * FROM accepted {where}),
 gaps AS (SELECT *, lag(MG) OVER (PARTITION BY Hex ORDER BY MG) AS prev FROM kept),
 opens AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(MG) - epoch_us(prev) >= 60000000 THEN MG END AS o FROM gaps),
@@ -70,10 +80,16 @@ sessioned AS (
   SELECT *, max(o) OVER (PARTITION BY Hex ORDER BY MG ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start
   FROM opens)"""
 
-SESSIONS_CTE = _SESSIONS_CTE.replace("{where}", "")
-ON_TIME_SESSIONS_CTE = _SESSIONS_CTE.replace(
-    "{where}", "WHERE epoch_us(publish_time) - epoch_us(MG) <= 180000000"
-)
+
+
+def sessions_cte(classified: str, where: str = "") -> str:
+    """Adds CTE ``sessioned``: accepted messages with their ``session_start``."""
+    return classified + "," + _SESSIONS.replace("{where}", where)
+
+
+SESSIONS_CTE = sessions_cte(CLASSIFIED_CTE)
+ON_TIME_SESSIONS_CTE = sessions_cte(CLASSIFIED_CTE, "WHERE epoch_us(publish_time) - epoch_us(MG) <= 180000000")
+SESSION_NAME = "Hex || ' ' || strftime(session_start, '%Y-%m-%d %H:%M:%S.%f')"
 
 FLAT_SESSION_ROWS = f"""WITH {SESSIONS_CTE}
 SELECT Hex || ' ' || strftime(session_start, '%Y-%m-%d %H:%M:%S.%f') AS SessionID, {FIELDS_22} FROM sessioned"""
@@ -146,14 +162,14 @@ def _positions(day: str) -> str:
   FROM facts WHERE DMG = DATE '{day}' AND Lat IS NOT NULL AND Lng IS NOT NULL)"""
 
 
-def positions_for_day(day: str) -> str:
-    return f"WITH {FACTS_CTE},\n{_positions(day)}\nSELECT * FROM positions"
+def positions_for_day(day: str, facts: str = FACTS_CTE) -> str:
+    return f"WITH {facts},\n{_positions(day)}\nSELECT * FROM positions"
 
 
-def _paths(day: str) -> str:
+def _paths(day: str, facts: str, registry: str) -> str:
     point = _POINT.format(lng="lng", lat="lat")
-    return f"""WITH {FACTS_CTE},
-{_positions(day)}, {REGISTRY_FOUR_CTE},
+    return f"""WITH {facts},
+{_positions(day)}, {registry},
 pairs AS (
   SELECT p.*, r.operator, r.manufacturername, r.model, {point} AS pt
   FROM positions p JOIN registry r ON p.icao24 = r.icao24 WHERE length(r.operator) > 0),
@@ -170,21 +186,22 @@ paths AS (
   FROM collapsed)"""
 
 
-def session_paths(day: str) -> str:
-    return _paths(day) + "\nSELECT * FROM paths"
+def session_paths(day: str, facts: str = FACTS_CTE, registry: str = REGISTRY_FOUR_CTE) -> str:
+    """Every path of a day; ``facts`` defines CTE ``facts``, ``registry`` CTE ``registry``."""
+    return _paths(day, facts, registry) + "\nSELECT * FROM paths"
 
 
-def top_flight_paths(day: str, k: int = 100) -> str:
-    return _paths(day) + f"""
+def top_flight_paths(day: str, k: int = 100, facts: str = FACTS_CTE, registry: str = REGISTRY_FOUR_CTE) -> str:
+    return _paths(day, facts, registry) + f"""
 SELECT * FROM paths
 ORDER BY path_length DESC, SessionID ASC NULLS FIRST, icao24 ASC NULLS FIRST, operator ASC NULLS FIRST,
   manufacturername ASC NULLS FIRST, model ASC NULLS FIRST
 LIMIT {k}"""
 
 
-def low_altitude_segments(day: str, ceiling: int = 6500) -> str:
+def low_altitude_segments(day: str, ceiling: int = 6500, facts: str = FACTS_CTE) -> str:
     point = _POINT.format(lng="Lng", lat="Lat")
-    return f"""WITH {FACTS_CTE},
+    return f"""WITH {facts},
 pts AS (
   SELECT SessionID, Alt, Lng, Lat,
     strptime(CAST(DMG AS VARCHAR) || ' ' || TMG, '%Y-%m-%d %H:%M:%S.%f') AS ts_at, {point} AS pt
@@ -195,3 +212,15 @@ linked AS (
   FROM pts)
 SELECT Alt, CASE WHEN pt = prev THEN 'POINT(' || pt || ')' ELSE 'LINESTRING(' || pt || ', ' || prev || ')' END AS line
 FROM linked WHERE prev IS NOT NULL"""
+
+
+def recluster_rows(day: str) -> str:
+    """The flat fact rows of one day."""
+    return f"WITH {FACTS_CTE}\nSELECT * FROM facts WHERE DMG = DATE '{day}'"
+
+
+def positions_with_registry(day: str) -> str:
+    return f"""WITH {FACTS_CTE},
+{_positions(day)}, {REGISTRY_FOUR_CTE}
+SELECT p.icao24, p.SessionID, p.DateTimeG, p.lng, p.lat, p.Alt, r.operator, r.manufacturername, r.model
+FROM positions p JOIN registry r ON p.icao24 = r.icao24 WHERE length(r.operator) > 0"""

@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir``; the cluster (or a test) sets it.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach"

@@ -12,9 +12,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEED_SCHEMA.fieldNames())
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Unbounded read of feed files arriving in a folder, with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)

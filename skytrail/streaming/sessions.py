@@ -1,0 +1,85 @@
+"""Stateful session closing for the ingest streams.
+
+Per aircraft, a processor buffers accepted on-time messages (id, generated
+time, text) in list state and emits a session once no on-time message can
+still join it. The stream's watermark follows ``publish_time``: a message
+is on time when it is published at most ``gap + delay`` after it was
+generated, so any message that could extend a session whose last message
+was generated at ``m`` is published before ``m + 2 * gap + delay``. Once the
+watermark passes that instant the session is complete and is emitted whole,
+exactly once. Sessions are re-cut from the buffer whenever a timer fires, so
+an out-of-order message that bridges two open sessions merges them, like
+the batch replay does.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+PENDING_SCHEMA = "msg_id long, mg long, message string"
+OUTPUT_SCHEMA = "Hex string, msg_id long, message string, session_start long"
+_COLUMNS = ["msg_id", "mg", "message"]
+
+
+class SessionCloser(StatefulProcessor):
+    """Emits (Hex, msg_id, message, session_start in epoch microseconds) per closed session."""
+
+    def __init__(self, gap_seconds: float, delay_seconds: float) -> None:
+        self.gap_us = int(round(gap_seconds * 1_000_000))
+        self.hold_us = int(round((2 * gap_seconds + delay_seconds) * 1_000_000))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", PENDING_SCHEMA)
+
+    def _close_ms(self, last_us: int) -> int:
+        return math.ceil((last_us + self.hold_us) / 1000)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for batch in rows:
+            self.pending.appendList(list(batch[_COLUMNS].itertuples(index=False, name=None)))
+            low = int(batch["mg"].min())
+            first = low if first is None else min(first, low)
+        if first is not None:
+            due = self._close_ms(first)
+            timers = list(self.handle.listTimers())
+            if not timers or due < min(timers):
+                for t in timers:
+                    self.handle.deleteTimer(t)
+                self.handle.registerTimer(due)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        rows = pd.DataFrame(list(self.pending.get()), columns=_COLUMNS)
+        if rows.empty:
+            return
+        rows = rows.sort_values(["mg", "msg_id"], kind="mergesort").reset_index(drop=True)
+        step = rows["mg"].diff()
+        session = (step.isna() | (step >= self.gap_us)).cumsum()
+        start = rows.groupby(session)["mg"].transform("min")
+        last = rows.groupby(session)["mg"].transform("max")
+        closed = (last + self.hold_us) <= watermark_us
+        rest = rows[~closed]
+        self.pending.clear()
+        if not rest.empty:
+            self.pending.put(list(rest[_COLUMNS].itertuples(index=False, name=None)))
+            self.handle.registerTimer(self._close_ms(int(last[~closed].min())))
+        done = rows[closed]
+        if not done.empty:
+            yield pd.DataFrame(
+                {
+                    "Hex": key[0],
+                    "msg_id": done["msg_id"].astype("int64"),
+                    "message": done["message"],
+                    "session_start": start[closed].astype("int64"),
+                }
+            )
+
+    def close(self) -> None:
+        pass
