@@ -87,12 +87,18 @@ def append_nested(spark: SparkSession, table: str, rows: DataFrame) -> None:
 
 
 def read_flat(spark: SparkSession, table: str) -> DataFrame:
-    """The flat fact rows, in fact column order."""
+    """The flat fact rows, in fact column order.
+
+    The table is refreshed first: streams append from their own session, so a
+    file listing cached here may be out of date.
+    """
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*FLAT_COLUMNS)
 
 
 def read_nested(spark: SparkSession, table: str) -> DataFrame:
     """The nested session rows, with their ``window_date`` partition column."""
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
