@@ -27,9 +27,20 @@ def point_text(lng: Column, lat: Column, decimals: int = DECIMALS) -> Column:
     return F.concat(_fixed(wrapped_lng, decimals), F.lit(" "), _fixed(checked_lat.cast("double"), decimals))
 
 
+def previous_elements(items: Column) -> Column:
+    """An array of strings shifted right by one: element i holds item i - 1 (NULL first)."""
+    head = F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0)))
+    return F.concat(F.array(F.lit(None).cast("string")), head)
+
+
 def line_text(points: Column) -> Column:
-    """WKT of an ordered array of point texts: repeats collapse, one point is a POINT."""
-    kept = F.filter(points, lambda x, i: (i == 0) | (x != F.element_at(points, i)))
+    """WKT of an ordered array of point texts: repeats collapse, one point is a POINT.
+
+    Each point is compared with its predecessor by zipping the array with a
+    shifted copy, so the work is linear in the number of points.
+    """
+    marked = F.zip_with(points, previous_elements(points), lambda x, p: F.when(p.isNull() | (x != p), x))
+    kept = F.filter(marked, lambda x: x.isNotNull())
     return (
         F.when(F.size(kept) == 1, F.concat(F.lit("POINT("), F.element_at(kept, 1), F.lit(")")))
         .when(F.size(kept) > 1, F.concat(F.lit("LINESTRING("), F.array_join(kept, ", "), F.lit(")")))

@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytrail.functions.geo import line_text, point_text, segment_text
+from skytrail.functions.geo import line_text, point_text, previous_elements, segment_text
 from skytrail.functions.timetext import fact_datetime
 from skytrail.operators.lookup import join_lookup
 from skytrail.operators.sequence import previous_row, time_bucket
@@ -210,31 +210,29 @@ def top_paths_nested(
 
 
 def low_segments_nested(nested: DataFrame, day: str | _dt.date = DAY, ceiling: int = CEILING) -> DataFrame:
-    """Low segments from nested sessions, computed inside each session row."""
+    """Low segments from nested sessions, computed inside each session row.
+
+    Each low child is paired with its predecessor by zipping the sorted
+    points with a shifted copy of their texts: linear in the session length.
+    """
     low = F.filter(
         F.col("transponder"),
         lambda c: c["Lat"].isNotNull() & c["Lng"].isNotNull() & (c["Alt"] < ceiling),
     )
-    pts = _sorted_children(low)
+    rows = nested_for_day(nested, day).select("Hex", "window_start", _sorted_children(low).alias("_pts"))
+    rows = rows.withColumn("_txt", F.transform("_pts", lambda p: point_text(p["Lng"], p["Lat"])))
     segments = F.filter(
-        F.transform(
-            pts,
-            lambda p, i: F.struct(
-                i.alias("i"),
-                p["Alt"].alias("Alt"),
-                F.when(
-                    i > 0,
-                    segment_text(
-                        point_text(p["Lng"], p["Lat"]),
-                        point_text(F.element_at(pts, i)["Lng"], F.element_at(pts, i)["Lat"]),
-                    ),
-                ).alias("line"),
+        F.zip_with(
+            F.arrays_zip(F.col("_pts"), F.col("_txt")),
+            previous_elements(F.col("_txt")),
+            lambda cur, prev: F.struct(
+                prev.isNotNull().alias("has_prev"),
+                cur["_pts"]["Alt"].alias("Alt"),
+                segment_text(cur["_txt"], prev).alias("line"),
             ),
         ),
-        lambda s: s["i"] > 0,
+        lambda s: s["has_prev"],
     )
-    return (
-        nested_for_day(nested, day)
-        .select("Hex", "window_start", F.inline(segments))
-        .select("Hex", "window_start", F.col("Alt").cast("bigint").alias("Alt"), "line")
+    return rows.select("Hex", "window_start", F.inline(segments)).select(
+        "Hex", "window_start", F.col("Alt").cast("bigint").alias("Alt"), "line"
     )

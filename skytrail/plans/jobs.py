@@ -24,16 +24,25 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.classify(feed.read_feed(spark, f"{data_dir}/sbs_feed.parquet"))
 
 
+def _classified_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queue message once, classified.
+
+    Redeliveries repeat the whole row, so whole-row ``distinct`` removes them:
+    a hash aggregate keyed on the row, combined map-side before the shuffle.
+    """
+    use_utc(spark)
+    return messages.classify(feed.read_feed(spark, f"{data_dir}/sbs_feed.parquet").distinct())
+
+
 def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted payloads, one row per queue message: (msg_id, message)."""
-    acc = messages.accepted(_classified(spark, data_dir)).select("msg_id", "message")
-    return messages.one_per_message(acc)
+    return messages.accepted(_classified_once(spark, data_dir)).select("msg_id", "message")
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused payloads, one row per queue message, with bytes and reason."""
     rej = messages.rejected(_classified(spark, data_dir)).select("msg_id", "publish_time", "value", "reason")
-    return messages.one_per_message(rej)
+    return rej.distinct()
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +54,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages split into their 22 typed fields plus MG and ML."""
-    acc = messages.accepted(_classified(spark, data_dir)).select("msg_id", *messages.PARSED_COLUMNS)
-    return messages.one_per_message(acc)
+    return messages.accepted(_classified_once(spark, data_dir)).select("msg_id", *messages.PARSED_COLUMNS)
 
 
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +83,7 @@ def sessions_first_message_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_without_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted message as a flat row with an empty session name."""
-    acc = messages.one_per_message(messages.accepted(_classified(spark, data_dir)))
-    return sessions.without_sessions(acc)
+    return sessions.without_sessions(messages.accepted(_classified_once(spark, data_dir)))
 
 
 def late_message_report(
@@ -86,7 +93,7 @@ def late_message_report(
     delay_seconds: float = wh.DELAY_SECONDS,
 ) -> DataFrame:
     """Accepted messages published more than gap + delay after they were generated."""
-    acc = messages.one_per_message(messages.accepted(_classified(spark, data_dir)))
+    acc = messages.accepted(_classified_once(spark, data_dir))
     return wh.late(acc, gap_seconds, delay_seconds).select(
         "msg_id",
         "Hex",
