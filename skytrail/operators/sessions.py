@@ -13,7 +13,9 @@ The aircraft is split into time buckets (see :mod:`skytrail.operators.sequence`)
 so a hot aircraft never lands in one task. Within a bucket a sorted window
 finds the local session starts; a per-bucket summary carries the open
 session across bucket edges. One shuffle moves the messages; the rest moves
-one small row per aircraft and bucket.
+one small row per aircraft and bucket. The sorted bucket rows are
+checkpointed to the shared folder (``spark.checkpoint.dir``) so that the scan,
+parse and shuffle run once although two branches read them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrail.functions.timetext import MILLIS_TEXT, session_name
+from skytrail.operators.lookup import join_lookup
 from skytrail.operators.sequence import BUCKET_COL, time_bucket
 from skytrail.schemas import CHILD_COLUMNS, FLAT_COLUMNS, MESSAGE_FIELDS
 
@@ -56,6 +59,10 @@ def assign_sessions(
     local = local.withColumn(
         "_opens", F.when(F.col("_lag_t").isNull() | (F.col("_t") - F.col("_lag_t") >= gap), F.col("_t"))
     ).withColumn("_local_start", F.max("_opens").over(running))
+    # Both the bucket summary and the join below read these rows. A reliable
+    # checkpoint in the shared folder computes them once and keeps their
+    # partitioning on (Hex, bucket) and their order, so neither needs a new shuffle.
+    local = local.checkpoint()
 
     # One row per aircraft and bucket: its first and last time and last local start.
     buckets = local.groupBy("Hex", BUCKET_COL).agg(
@@ -76,8 +83,8 @@ def assign_sessions(
         "_first_start",
         F.when(F.col("_continues"), F.max("_fixed").over(before)).otherwise(F.col("_first")),
     )
-    joined = local.join(
-        buckets.select("Hex", BUCKET_COL, "_first", "_first_start"), on=["Hex", BUCKET_COL], how="inner"
+    joined = join_lookup(
+        local, buckets.select("Hex", BUCKET_COL, "_first", "_first_start"), on=["Hex", BUCKET_COL], how="inner"
     )
     if id_col:
         joined = joined.where(~F.coalesce(F.col("_repeat"), F.lit(False)))
