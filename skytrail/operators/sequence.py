@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrail.operators.lookup import join_lookup
+from skytrail.runtime import checkpoint_in_place
 
 BUCKET_COL = "_bucket"
 
@@ -54,14 +54,15 @@ def previous_row(
     local = staged.withColumn("_row", row).withColumn("_lag", F.lag("_row").over(inner))
     # Read twice below; checkpointing keeps the (key, bucket) partitioning and order
     # and runs the upstream scan and shuffle once.
-    local = local.checkpoint()
+    local = checkpoint_in_place(local)
 
     last_per_bucket = local.groupBy(*keys, BUCKET_COL).agg(F.max("_row").alias("_last"))
     across = Window.partitionBy(*keys).orderBy(BUCKET_COL)
     before = last_per_bucket.select(
         *keys, BUCKET_COL, F.lag("_last").over(across).alias("_before")
     )
-    joined = join_lookup(local, before, on=[*keys, BUCKET_COL], how="left")
+    # The summary is shuffled to the rows' layout; the rows themselves stay put.
+    joined = local.join(before, on=[*keys, BUCKET_COL], how="left")
     prev = F.coalesce(F.col("_lag"), F.col("_before"))
     carried = F.when(prev.isNotNull(), F.struct(*[prev[c].alias(c) for c in carry]))
     return joined.withColumn("_prev", carried).drop("_row", "_lag", "_before", *names, *carry)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrail.functions.timetext import MILLIS_TEXT, session_name
-from skytrail.operators.lookup import join_lookup
 from skytrail.operators.sequence import BUCKET_COL, time_bucket
+from skytrail.runtime import checkpoint_in_place
 from skytrail.schemas import CHILD_COLUMNS, FLAT_COLUMNS, MESSAGE_FIELDS
 
 GAP_SECONDS = 60
@@ -62,7 +62,7 @@ def assign_sessions(
     # Both the bucket summary and the join below read these rows. A reliable
     # checkpoint in the shared folder computes them once and keeps their
     # partitioning on (Hex, bucket) and their order, so neither needs a new shuffle.
-    local = local.checkpoint()
+    local = checkpoint_in_place(local)
 
     # One row per aircraft and bucket: its first and last time and last local start.
     buckets = local.groupBy("Hex", BUCKET_COL).agg(
@@ -83,14 +83,14 @@ def assign_sessions(
         "_first_start",
         F.when(F.col("_continues"), F.max("_fixed").over(before)).otherwise(F.col("_first")),
     )
-    joined = join_lookup(
-        local, buckets.select("Hex", BUCKET_COL, "_first", "_first_start"), on=["Hex", BUCKET_COL], how="inner"
-    )
+    # The summary is shuffled to the rows' layout; the rows themselves stay put.
+    joined = local.join(buckets.select("Hex", BUCKET_COL, "_first", "_first_start"), on=["Hex", BUCKET_COL])
     if id_col:
         joined = joined.where(~F.coalesce(F.col("_repeat"), F.lit(False)))
     start = F.when(F.col("_local_start") > F.col("_first"), F.col("_local_start")).otherwise(
         F.col("_first_start")
     )
+    # The bucket column stays: grouping on it later reuses the rows' layout.
     return joined.withColumn("session_start", F.timestamp_micros(start)).drop(
         "_t", "_lag_t", "_repeat", "_opens", "_local_start", "_first", "_first_start"
     )
@@ -158,7 +158,10 @@ def nest(sessioned: DataFrame, text_col: str = "message", bucket_seconds: int =
         F.col("AID").alias("_AID"),
         F.col("FID").alias("_FID"),
     )
-    bucket = time_bucket(F.unix_micros(F.col("MG")), bucket_seconds)
+    if BUCKET_COL in sessioned.columns:
+        bucket = F.col(BUCKET_COL)
+    else:
+        bucket = time_bucket(F.unix_micros(F.col("MG")), bucket_seconds)
     pieces = (
         sessioned.withColumn("_piece", bucket)
         .groupBy("Hex", "session_start", "_piece")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -30,3 +30,19 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, for one job's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_in_place(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint to the shared folder that keeps the rows' partitioning and order.
+
+    Later joins and aggregations on the same keys then reuse the layout instead
+    of shuffling again. The checkpoint is planned without adaptive execution,
+    whose coalesced partitions would hide the layout from later plans.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
