@@ -40,18 +40,17 @@ class SessionCloser(StatefulProcessor):
         return math.ceil((last_us + self.hold_us) / 1000)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in rows:
-            self.pending.appendList(list(batch[_COLUMNS].itertuples(index=False, name=None)))
-            low = int(batch["mg"].min())
-            first = low if first is None else min(first, low)
-        if first is not None:
-            due = self._close_ms(first)
-            timers = list(self.handle.listTimers())
-            if not timers or due < min(timers):
-                for t in timers:
-                    self.handle.deleteTimer(t)
-                self.handle.registerTimer(due)
+        # While the buffer is non-empty exactly one timer is pending for the key; it
+        # fires no later than the earliest close of the buffered sessions it saw, and
+        # each firing re-cuts all sessions, so a session that arrives out of order
+        # is emitted when that timer fires: complete, once, perhaps a little later.
+        new = pd.concat(list(rows), ignore_index=True)
+        if new.empty:
+            return iter([])
+        was_empty = not self.pending.exists()
+        self.pending.appendList(list(new[_COLUMNS].itertuples(index=False, name=None)))
+        if was_empty:
+            self.handle.registerTimer(self._close_ms(int(new["mg"].min())))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
