@@ -236,3 +236,22 @@ def low_segments_nested(nested: DataFrame, day: str | _dt.date = DAY, ceiling: i
     return rows.select("Hex", "window_start", F.inline(segments)).select(
         "Hex", "window_start", F.col("Alt").cast("bigint").alias("Alt"), "line"
     )
+
+
+def traffic_by_day(facts: DataFrame) -> DataFrame:
+    """Per day of the flat fact table: aircraft, sessions, messages and positioned messages.
+
+    Counts are exact. Rows are first reduced per (day, address, session) with
+    map-side partial aggregation, so a hot aircraft costs one small row per
+    session, not a shuffle of its messages.
+    """
+    positioned = F.col("Lat").isNotNull() & F.col("Lng").isNotNull()
+    per_session = facts.groupBy("DMG", "Hex", "SessionID").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(positioned, 1)).alias("_p")
+    )
+    return per_session.groupBy("DMG").agg(
+        F.countDistinct("Hex").alias("aircraft"),
+        F.countDistinct("SessionID").alias("sessions"),
+        F.sum("_n").alias("messages"),
+        F.sum("_p").alias("positions"),
+    )

@@ -165,3 +165,8 @@ def low_altitude_segments_nested(
 ) -> DataFrame:
     """Low-altitude segments from the nested table, each session whole under its start day."""
     return tracks.low_segments_nested(wh.nested_facts(spark, data_dir), day, ceiling)
+
+
+def traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the flat fact table: aircraft, sessions, messages and positions."""
+    return tracks.traffic_by_day(wh.flat_facts(spark, data_dir))

@@ -224,3 +224,9 @@ def positions_with_registry(day: str) -> str:
 {_positions(day)}, {REGISTRY_FOUR_CTE}
 SELECT p.icao24, p.SessionID, p.DateTimeG, p.lng, p.lat, p.Alt, r.operator, r.manufacturername, r.model
 FROM positions p JOIN registry r ON p.icao24 = r.icao24 WHERE length(r.operator) > 0"""
+
+
+TRAFFIC_BY_DAY = f"""WITH {FACTS_CTE}
+SELECT DMG, count(DISTINCT Hex) AS aircraft, count(DISTINCT SessionID) AS sessions, count(*) AS messages,
+  count(*) FILTER (WHERE Lat IS NOT NULL AND Lng IS NOT NULL) AS positions
+FROM facts GROUP BY DMG"""

@@ -27,6 +27,7 @@ CASES = {
     "top_flight_paths": R.top_flight_paths(DAY),
     "low_altitude_segments": R.low_altitude_segments(DAY),
     "recluster_day": R.recluster_rows(DAY),
+    "traffic_by_day": R.TRAFFIC_BY_DAY,
 }
 
 
