@@ -1,74 +1,61 @@
 """Stateful session closing for the ingest streams.
 
-Per aircraft, a processor buffers accepted on-time messages (id, generated
-time, text) in list state and emits a session once no on-time message can
-still join it. The stream's watermark follows ``publish_time``: a message
-is on time when it is published at most ``gap + delay`` after it was
-generated, so any message that could extend a session whose last message
-was generated at ``m`` is published before ``m + 2 * gap + delay``. Once the
-watermark passes that instant the session is complete and is emitted whole,
-exactly once. Sessions are re-cut from the buffer whenever a timer fires, so
-an out-of-order message that bridges two open sessions merges them, like
-the batch replay does.
+Per aircraft, the group state buffers accepted on-time messages (id,
+generated time, text) and a session is emitted once no on-time message can
+still join it. The stream's watermark follows ``publish_time``: a message is
+on time when it is published at most ``gap + delay`` after it was generated,
+so any message that could extend a session whose last message was generated
+at ``m`` is published before ``m + 2 * gap + delay``. Once the watermark
+passes that instant the session is complete and is emitted whole, exactly
+once. Sessions are re-cut from the buffer on every call, so an out-of-order
+message that bridges two open sessions merges them, as the batch replay does.
+
+The function runs in ``applyInPandasWithState``: the buffer travels with the
+Arrow batches of its group, and an event-time timeout wakes the group when
+its earliest open session can close.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-PENDING_SCHEMA = "msg_id long, mg long, message string"
+STATE_SCHEMA = "msg_id array<bigint>, mg array<bigint>, message array<string>"
 OUTPUT_SCHEMA = "Hex string, msg_id long, message string, session_start long"
 _COLUMNS = ["msg_id", "mg", "message"]
 
 
-class SessionCloser(StatefulProcessor):
-    """Emits (Hex, msg_id, message, session_start in epoch microseconds) per closed session."""
-
-    def __init__(self, gap_seconds: float, delay_seconds: float) -> None:
-        self.gap_us = int(round(gap_seconds * 1_000_000))
-        self.hold_us = int(round((2 * gap_seconds + delay_seconds) * 1_000_000))
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", PENDING_SCHEMA)
+def session_closer(gap_seconds: float, delay_seconds: float) -> Callable:
+    """Group function emitting (Hex, msg_id, message, session_start in epoch µs) per closed session."""
+    gap_us = int(round(gap_seconds * 1_000_000))
+    hold_us = int(round((2 * gap_seconds + delay_seconds) * 1_000_000))
 
-    def _close_ms(self, last_us: int) -> int:
-        return math.ceil((last_us + self.hold_us) / 1000)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # While the buffer is non-empty exactly one timer is pending for the key; it
-        # fires no later than the earliest close of the buffered sessions it saw, and
-        # each firing re-cuts all sessions, so a session that arrives out of order
-        # is emitted when that timer fires: complete, once, perhaps a little later.
-        new = pd.concat(list(rows), ignore_index=True)
-        if new.empty:
-            return iter([])
-        was_empty = not self.pending.exists()
-        self.pending.appendList(list(new[_COLUMNS].itertuples(index=False, name=None)))
-        if was_empty:
-            self.handle.registerTimer(self._close_ms(int(new["mg"].min())))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = pd.DataFrame(list(self.pending.get()), columns=_COLUMNS)
+    def close(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        parts = [] if state.hasTimedOut else [b[_COLUMNS] for b in batches]
+        if state.exists:
+            ids, mgs, texts = state.get
+            parts.append(pd.DataFrame({"msg_id": list(ids), "mg": list(mgs), "message": list(texts)}))
+        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_COLUMNS)
         if rows.empty:
+            if state.exists:
+                state.remove()
             return
         rows = rows.sort_values(["mg", "msg_id"], kind="mergesort").reset_index(drop=True)
         step = rows["mg"].diff()
-        session = (step.isna() | (step >= self.gap_us)).cumsum()
+        session = (step.isna() | (step >= gap_us)).cumsum()
         start = rows.groupby(session)["mg"].transform("min")
         last = rows.groupby(session)["mg"].transform("max")
-        closed = (last + self.hold_us) <= watermark_us
+        closed = (last + hold_us) <= state.getCurrentWatermarkMs() * 1000
         rest = rows[~closed]
-        self.pending.clear()
-        if not rest.empty:
-            self.pending.put(list(rest[_COLUMNS].itertuples(index=False, name=None)))
-            self.handle.registerTimer(self._close_ms(int(last[~closed].min())))
+        if rest.empty:
+            state.remove()
+        else:
+            state.update(
+                (rest["msg_id"].astype("int64").tolist(), rest["mg"].astype("int64").tolist(), rest["message"].tolist())
+            )
+            state.setTimeoutTimestamp(math.ceil((int(last[~closed].min()) + hold_us) / 1000))
         done = rows[closed]
         if not done.empty:
             yield pd.DataFrame(
@@ -80,5 +67,4 @@ class SessionCloser(StatefulProcessor):
                 }
             )
 
-    def close(self) -> None:
-        pass
+    return close
