@@ -20,3 +20,12 @@ def stream_feed(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Replay text files of SBS lines: one payload per line, in column ``value`` (STRING).
+
+    Lines carry no queue id, so every line counts; sessionize them with
+    ``assign_sessions(..., id_col=None)``.
+    """
+    return spark.read.text(path)

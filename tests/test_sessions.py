@@ -108,3 +108,14 @@ def test_unnest_positions(spark):
     assert len(children) == 8
     first = sorted(c.position for c in children if c.Hex == "A00001" and c.window_start == dt.datetime(2020, 12, 2, 10))
     assert first == [1, 2, 3, 4]
+
+
+def test_text_file_replay(spark, tmp_path):
+    from skytrail.sources.feed import read_lines
+
+    path = tmp_path / "lines.txt"
+    path.write_text("\n".join(EXAMPLE + [EXAMPLE[0], "junk line"]) + "\n")
+    acc = messages.accepted(messages.classify(read_lines(spark, str(path))))
+    flat = sessions.flat_rows(sessions.assign_sessions(acc, id_col=None)).collect()
+    assert len(flat) == 9
+    assert sum(r.SessionID == "A00001 2020-12-02 10:00:00.000000" for r in flat) == 5
