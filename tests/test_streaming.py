@@ -88,3 +88,26 @@ def test_passthrough_keeps_late_messages(spark, tmp_path):
     rows = tables.read_flat(spark, flat).collect()
     assert sorted(r.TMG for r in rows) == ["10:00:00.000000", "10:00:10.000000"]
     assert {r.SessionID for r in rows} == {""}
+
+
+def test_streamed_tables_equal_batch_replay_of_on_time_messages(spark):
+    import os
+
+    from conftest import data_root
+    from skytrail.operators import sessions
+    from skytrail.plans import warehouse
+
+    folder = os.path.join(data_root(), "sf0.001")
+    expected = warehouse.ingested_sessions(spark, folder)
+
+    def shape(rows):
+        return sorted(
+            (r.Hex, r.window_start, r.MT, r.SID, r.AID, r.FID, tuple((c.MG, c.ML, c.Alt) for c in r.transponder))
+            for r in rows
+        )
+
+    assert shape(ingest.nested_session_ingest(spark, folder).collect()) == shape(sessions.nest(expected).collect())
+    flat = sorted(tuple(r) for r in ingest.flat_session_ingest(spark, folder).collect())
+    assert flat == sorted(tuple(r) for r in sessions.flat_rows(expected).collect())
+    children = ingest.nested_children(spark, folder)
+    assert children.count() == len(flat)
