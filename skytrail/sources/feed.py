@@ -29,3 +29,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``assign_sessions(..., id_col=None)``.
     """
     return spark.read.text(path)
+
+
+def kafka_records_to_feed(records: DataFrame) -> DataFrame:
+    """Kafka records (partition, offset, timestamp, value) as feed rows.
+
+    ``msg_id`` packs the partition and offset into 64 bits (partition in the
+    top 23 bits), which is unique per record and equal for a redelivery of it.
+    """
+    from pyspark.sql import functions as F
+
+    msg_id = F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")
+    return records.select(msg_id.alias("msg_id"), F.col("timestamp").alias("publish_time"), F.col("value"))
+
+
+def stream_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """Unbounded read of a Kafka topic as feed rows; needs Spark's Kafka connector installed."""
+    records = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .load()
+    )
+    return kafka_records_to_feed(records)

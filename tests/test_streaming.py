@@ -111,3 +111,16 @@ def test_streamed_tables_equal_batch_replay_of_on_time_messages(spark):
     assert flat == sorted(tuple(r) for r in sessions.flat_rows(expected).collect())
     children = ingest.nested_children(spark, folder)
     assert children.count() == len(flat)
+
+
+def test_kafka_records_map_to_feed_rows(spark):
+    from skytrail.sources.feed import kafka_records_to_feed
+
+    # Made-up Kafka records: a redelivery repeats partition and offset.
+    records = spark.createDataFrame(
+        [(0, 5, T0, bytearray(b"x")), (3, 5, T0, bytearray(b"y")), (3, 5, T0, bytearray(b"y"))],
+        "partition int, offset long, timestamp timestamp, value binary",
+    )
+    rows = kafka_records_to_feed(records).collect()
+    assert [r.msg_id for r in rows] == [5, (3 << 40) + 5, (3 << 40) + 5]
+    assert kafka_records_to_feed(records).columns == ["msg_id", "publish_time", "value"]
