@@ -66,3 +66,31 @@ def test_load_writes_nothing_on_failure(spark, tmp_path):
     with pytest.raises(ValueError):
         lookups.load_types(spark, str(src), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_VALUE = st.sampled_from(["", "a", "b c", 'say "hi"', "x,y", "line\nbreak", '"', "Süd"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(_VALUE, min_size=3, max_size=3), min_size=1, max_size=12), st.sampled_from([1, 2, 3, 50]))
+def test_record_assembly_matches_csv_module(spark, records, chunk):
+    import csv
+    import io
+
+    from skytrail.sources.csvlines import assemble_records, parse_records
+
+    # Made-up records; values are quoted when they need it, as a CSV writer does.
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["c1", "c2", "c3"])
+    writer.writerows(records)
+    text = buf.getvalue().rstrip("\n")
+    physical = text.split("\n")
+    got = parse_records(assemble_records(lines(spark, physical), chunk_lines=chunk), ["c1", "c2", "c3"], 3, 3, False)
+    want = [tuple(v if v != "" else None for v in r) for r in csv.reader(io.StringIO(text, newline=""))][1:]
+    rows = sorted((tuple(r[:3]) for r in got.select("c1", "c2", "c3").collect()), key=repr)
+    assert rows == sorted(want, key=repr)
+    assert got.where("_problem IS NOT NULL").count() == 0

@@ -88,3 +88,37 @@ def test_nested_reports(spark):
     # The session crossing midnight counts whole under its start day.
     prev = tracks.top_paths_nested(nested, registry(spark), "2020-12-01").collect()
     assert [(r.icao24, r.path_length) for r in prev] == [("a00002", 2)]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["S1", "S2", None, ""]), st.integers(0, 7200), st.integers(0, 8000)),
+        min_size=1,
+        max_size=40,
+    ),
+    st.sampled_from([60, 3600]),
+)
+def test_low_segments_match_brute_force(spark, points, bucket):
+    from pyspark.sql import Window
+
+    # Made-up positions of a day, some sharing a session name, some without one.
+    rows = [
+        (sid, "A00001", f"{t // 3600:02d}:{t % 3600 // 60:02d}:{t % 60:02d}.000000", alt, 45.0 + t / 1e4, 7.0 + t / 1e4)
+        for sid, t, alt in points
+    ]
+    facts = spark.createDataFrame(rows, "SessionID string, Hex string, TMG string, Alt long, Lat double, Lng double")
+    facts = facts.withColumn("DMG", F.lit(DAY).cast("date"))
+    got = sorted((r.Alt, r.line) for r in tracks.low_segments(facts, DAY, 6500, bucket_seconds=bucket).collect())
+    low = facts.where(F.col("Alt") < 6500).withColumn("_at", F.concat(F.col("DMG").cast("string"), F.lit(" "), "TMG"))
+    w = Window.partitionBy("SessionID").orderBy("_at", "Lng", "Lat", "Alt")
+    pt = F.format_string("%.5f %.5f", "Lng", "Lat")
+    linked = low.withColumn("pt", pt).withColumn("prev", F.lag("pt").over(w)).where(F.col("prev").isNotNull())
+    want = sorted(
+        (r.Alt, f"POINT({r.pt})" if r.pt == r.prev else f"LINESTRING({r.pt}, {r.prev})") for r in linked.collect()
+    )
+    assert got == want
