@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrail.functions.timetext import MILLIS_TEXT, session_name
+from skytrail.functions.timetext import MICROS_TEXT, MILLIS_TEXT, session_name
 from skytrail.operators.sequence import BUCKET_COL, time_bucket
 from skytrail.runtime import checkpoint_in_place
-from skytrail.schemas import CHILD_COLUMNS, FLAT_COLUMNS, MESSAGE_FIELDS
+from skytrail.schemas import CHILD_COLUMNS, MESSAGE_FIELDS
 
 GAP_SECONDS = 60
 BUCKET_SECONDS = 3600
@@ -96,13 +96,13 @@ def assign_sessions(
     )
 
 
-def flat_rows(sessioned: DataFrame, name_pattern: str | None = None) -> DataFrame:
+def flat_rows(sessioned: DataFrame, name_pattern: str = MICROS_TEXT) -> DataFrame:
     """Flat fact rows: the session name, then the 22 message fields.
 
     The name is the address, a space and the session start in UTC with six
     fraction digits; ``name_pattern`` picks another text form of the start.
     """
-    name = session_name(F.col("Hex"), F.col("session_start"), *( [name_pattern] if name_pattern else []))
+    name = session_name(F.col("Hex"), F.col("session_start"), name_pattern)
     return sessioned.select(name.alias("SessionID"), *MESSAGE_FIELDS)
 
 
@@ -198,7 +198,6 @@ def unnest(nested: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FLAT_COLUMNS",
     "assign_sessions",
     "first_message_names",
     "flat_rows",
