@@ -199,6 +199,7 @@ def unnest(nested: DataFrame) -> DataFrame:
 
 __all__ = [
     "assign_sessions",
+    "session_gaps",
     "first_message_names",
     "flat_rows",
     "nest",
@@ -206,3 +207,25 @@ __all__ = [
     "unnest",
     "without_sessions",
 ]
+
+
+def session_gaps(summary: DataFrame, near_seconds: float = 120) -> DataFrame:
+    """Per day, the silences between consecutive sessions of the same aircraft.
+
+    Reads :func:`summarize` output (one row per session). A gap runs from a
+    session's last message to the start of the aircraft's next session and is
+    filed under the day the next session starts. ``near_splits`` counts gaps
+    shorter than ``near_seconds``: sessions a longer gap setting would merge.
+    The window runs over sessions, not messages, so a busy aircraft costs one
+    row per session.
+    """
+    w = Window.partitionBy("Hex").orderBy("session_start")
+    gap = (F.unix_micros("session_start") - F.unix_micros(F.lag("last_message").over(w))) / F.lit(1_000_000.0)
+    gaps = summary.select(F.to_date("session_start").alias("day"), gap.alias("gap")).where(F.col("gap").isNotNull())
+    return gaps.groupBy("day").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.min("gap").alias("shortest_gap_s"),
+        F.avg("gap").alias("mean_gap_s"),
+        F.max("gap").alias("longest_gap_s"),
+        F.count(F.when(F.col("gap") < near_seconds, 1)).alias("near_splits"),
+    )

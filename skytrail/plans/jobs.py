@@ -170,3 +170,8 @@ def low_altitude_segments_nested(
 def traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the flat fact table: aircraft, sessions, messages and positions."""
     return tracks.traffic_by_day(wh.flat_facts(spark, data_dir))
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the silences between consecutive sessions of each aircraft in the whole feed."""
+    return sessions.session_gaps(sessions.summarize(_replay(spark, data_dir)))

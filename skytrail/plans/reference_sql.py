@@ -230,3 +230,14 @@ TRAFFIC_BY_DAY = f"""WITH {FACTS_CTE}
 SELECT DMG, count(DISTINCT Hex) AS aircraft, count(DISTINCT SessionID) AS sessions, count(*) AS messages,
   count(*) FILTER (WHERE Lat IS NOT NULL AND Lng IS NOT NULL) AS positions
 FROM facts GROUP BY DMG"""
+
+
+SESSION_GAPS = f"""WITH {SESSIONS_CTE},
+per_session AS (SELECT Hex, session_start, max(MG) AS last_message FROM sessioned GROUP BY Hex, session_start),
+session_silences AS (
+  SELECT CAST(session_start AS DATE) AS day,
+    (epoch_us(session_start) - epoch_us(lag(last_message) OVER (PARTITION BY Hex ORDER BY session_start))) / 1e6 AS gap
+  FROM per_session)
+SELECT day, count(*) AS gaps, min(gap) AS shortest_gap_s, avg(gap) AS mean_gap_s, max(gap) AS longest_gap_s,
+  count(*) FILTER (WHERE gap < 120) AS near_splits
+FROM session_silences WHERE gap IS NOT NULL GROUP BY day"""

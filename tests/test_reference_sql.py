@@ -28,6 +28,7 @@ CASES = {
     "low_altitude_segments": R.low_altitude_segments(DAY),
     "recluster_day": R.recluster_rows(DAY),
     "traffic_by_day": R.TRAFFIC_BY_DAY,
+    "session_gaps": R.SESSION_GAPS,
 }
 
 
