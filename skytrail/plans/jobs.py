@@ -175,3 +175,8 @@ def traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the silences between consecutive sessions of each aircraft in the whole feed."""
     return sessions.session_gaps(sessions.summarize(_replay(spark, data_dir)))
+
+
+def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the exported history: rows, exact repeats, unnamed rows, lower-case addresses."""
+    return history.history_quality(spark.read.parquet(f"{data_dir}/flight_history.parquet"))

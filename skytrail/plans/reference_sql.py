@@ -241,3 +241,10 @@ session_silences AS (
 SELECT day, count(*) AS gaps, min(gap) AS shortest_gap_s, avg(gap) AS mean_gap_s, max(gap) AS longest_gap_s,
   count(*) FILTER (WHERE gap < 120) AS near_splits
 FROM session_silences WHERE gap IS NOT NULL GROUP BY day"""
+
+
+HISTORY_QUALITY = """WITH copies AS (SELECT *, count(*) AS n FROM flight_history GROUP BY ALL)
+SELECT DMG AS day, sum(n) AS rows, sum(n - 1) AS repeated_rows,
+  sum(CASE WHEN SessionID IS NULL OR SessionID = '' THEN n ELSE 0 END) AS unnamed,
+  sum(CASE WHEN Hex <> upper(Hex) THEN n ELSE 0 END) AS lower_case_hex
+FROM copies GROUP BY DMG"""

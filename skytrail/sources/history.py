@@ -79,3 +79,21 @@ def cast_history(history: DataFrame) -> DataFrame:
             value = col.cast("string")
         out.append(value.alias(name))
     return history.select(*out)
+
+
+def history_quality(history: DataFrame) -> DataFrame:
+    """Per day of an export, checks to run before a backfill appends it.
+
+    ``rows``; ``repeated_rows``, rows beyond the first of exactly equal rows;
+    ``unnamed``, rows with a NULL or empty session name; ``lower_case_hex``,
+    addresses not in upper case. Exact repeats are found by grouping on the
+    whole row (combined map-side), not on the aircraft.
+    """
+    copies = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    named = F.col("SessionID").isNotNull() & (F.col("SessionID") != "")
+    return copies.groupBy(F.col("DMG").alias("day")).agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.sum(F.when(~named, F.col("_copies")).otherwise(0)).alias("unnamed"),
+        F.sum(F.when(F.col("Hex") != F.upper("Hex"), F.col("_copies")).otherwise(0)).alias("lower_case_hex"),
+    )

@@ -29,6 +29,7 @@ CASES = {
     "recluster_day": R.recluster_rows(DAY),
     "traffic_by_day": R.TRAFFIC_BY_DAY,
     "session_gaps": R.SESSION_GAPS,
+    "history_quality": R.HISTORY_QUALITY,
 }
 
 
