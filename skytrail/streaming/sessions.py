@@ -23,6 +23,9 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 
 STATE_SCHEMA = "msg_id array<bigint>, mg array<bigint>, message array<string>"
+# A watermark at or past 9999-01-01 00:00:00 UTC (epoch ms) means the input has
+# ended: every buffered session closes, whatever its own close instant.
+END_OF_INPUT_MS = 253370764800000
 OUTPUT_SCHEMA = "Hex string, msg_id long, message string, session_start long"
 _COLUMNS = ["msg_id", "mg", "message"]
 
@@ -47,7 +50,8 @@ def session_closer(gap_seconds: float, delay_seconds: float) -> Callable:
         session = (step.isna() | (step >= gap_us)).cumsum()
         start = rows.groupby(session)["mg"].transform("min")
         last = rows.groupby(session)["mg"].transform("max")
-        closed = (last + hold_us) <= state.getCurrentWatermarkMs() * 1000
+        watermark_ms = state.getCurrentWatermarkMs()
+        closed = ((last + hold_us) <= watermark_ms * 1000) | (watermark_ms >= END_OF_INPUT_MS)
         rest = rows[~closed]
         if rest.empty:
             state.remove()
@@ -55,7 +59,8 @@ def session_closer(gap_seconds: float, delay_seconds: float) -> Callable:
             state.update(
                 (rest["msg_id"].astype("int64").tolist(), rest["mg"].astype("int64").tolist(), rest["message"].tolist())
             )
-            state.setTimeoutTimestamp(math.ceil((int(last[~closed].min()) + hold_us) / 1000))
+            due = math.ceil((int(last[~closed].min()) + hold_us) / 1000)
+            state.setTimeoutTimestamp(min(due, END_OF_INPUT_MS))
         done = rows[closed]
         if not done.empty:
             yield pd.DataFrame(

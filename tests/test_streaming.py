@@ -124,3 +124,14 @@ def test_kafka_records_map_to_feed_rows(spark):
     rows = kafka_records_to_feed(records).collect()
     assert [r.msg_id for r in rows] == [5, (3 << 40) + 5, (3 << 40) + 5]
     assert kafka_records_to_feed(records).columns == ["msg_id", "publish_time", "value"]
+
+
+def test_end_of_input_closes_far_future_sessions(spark, tmp_path):
+    job, flat, _ = new_job(spark, tmp_path)
+    folder = str(tmp_path / "in")
+    # A made-up receiver clock set to the last evening of year 9999.
+    future = "MSG,3,1,1,F00006,1,9999/12/31,23:59:00.000,9999/12/31,23:59:00.000,,100,,,45.00000,7.00000,,,0,0,0,0"
+    write_file(spark, folder, [(1, 1, line("E00005", 0)), (2, 2, future)])
+    ingest.replay(job, ["sessions"])
+    names = sorted(r[0] for r in session_ids(spark, flat))
+    assert names == ["E00005 2026-05-12 10:00:00.000000", "F00006 9999-12-31 23:59:00.000000"]
