@@ -135,3 +135,15 @@ def test_end_of_input_closes_far_future_sessions(spark, tmp_path):
     ingest.replay(job, ["sessions"])
     names = sorted(r[0] for r in session_ids(spark, flat))
     assert names == ["E00005 2026-05-12 10:00:00.000000", "F00006 9999-12-31 23:59:00.000000"]
+
+
+def test_local_runs_print_nested_records(spark, tmp_path, capfd):
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    flat, nested = tables.declare_fact_tables(spark, db, str(tmp_path / "wh"))
+    job = ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), nested_table=nested,
+                           print_records=True)
+    write_file(spark, str(tmp_path / "in"), [(1, 1, line("A00007", 0)), (2, 5, line("A00007", 5))])
+    ingest.replay(job, ["sessions"])
+    out = capfd.readouterr().out
+    assert [len(r.transponder) for r in tables.read_nested(spark, nested).collect()] == [2]
+    assert "A00007" in out, out
