@@ -53,6 +53,12 @@ def _time_text(col: Column) -> Column:
     )
 
 
+def _strict(source: Column, value: Column, name: str) -> Column:
+    """The cast value, failing the job when a non-NULL source gives NULL (whatever the ANSI setting)."""
+    return F.when(source.isNotNull() & value.isNull(), F.raise_error(F.concat(
+        F.lit(f"cannot cast {name}: "), source.cast("string")))).otherwise(value)
+
+
 def cast_history(history: DataFrame) -> DataFrame:
     """Cast exported rows to the flat fact schema, strictly.
 
@@ -68,11 +74,13 @@ def cast_history(history: DataFrame) -> DataFrame:
         col, target, src = F.col(name), FLAT_TYPES[name], source[name]
         kind = target.typeName()
         if kind == "long":
-            value = F.round(col).cast("bigint") if isinstance(src, NumericType) else col.cast("bigint")
+            value = F.round(col).try_cast("bigint") if isinstance(src, NumericType) else col.try_cast("bigint")
+            value = _strict(col, value, name)
         elif kind == "double":
-            value = col.cast("double")
+            value = _strict(col, col.try_cast("double"), name)
         elif kind == "date":
-            value = F.to_date(col, "yyyy-MM-dd") if isinstance(src, StringType) else col.cast("date")
+            parsed = F.try_to_date(col, "yyyy-MM-dd") if isinstance(src, StringType) else col.try_cast("date")
+            value = _strict(col, parsed, name)
         elif name in ("TMG", "TML"):
             value = _time_text(col.cast("string"))
         else:

@@ -55,3 +55,17 @@ def test_avro_round_trip(spark, tmp_path):
     history.write_export(flat, str(tmp_path / "export"))
     back = history.cast_history(history.read_export(spark, str(tmp_path / "export") + "/*.avro"))
     assert sorted(back.collect()) == sorted(flat.collect())
+
+
+def test_strict_without_ansi(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([row(Sq="12x")], SCHEMA)
+        with pytest.raises(Exception, match="cannot cast Sq"):
+            history.cast_history(df).collect()
+        df = spark.createDataFrame([row(DMG="2026-13-01")], SCHEMA)
+        with pytest.raises(Exception, match="cannot cast DMG"):
+            history.cast_history(df).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
