@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrail.llm import jaccard_join, packing, repetition, secret_scan, sharding
+from skytrail.llm import (
+    jaccard_join,
+    main_text,
+    merkle,
+    packing,
+    piece_encoding,
+    quality_grade,
+    repetition,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def rate_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rules of every document, with the verdict of each."""
     return repetition.rate_repetition(_documents(spark, data_dir))
@@ -34,3 +49,30 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by form and by randomness."""
     return secret_scan.scan_secrets(_documents(spark, data_dir))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a network trained on its labelled ones."""
+    docs = _documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, _labels(spark, data_dir)))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited version of it."""
+    return merkle.fingerprint(_documents(spark, data_dir))
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, learnt from its labelled ones."""
+    docs = _documents(spark, data_dir)
+    return quality_grade.grade_texts(docs, quality_grade.fit(docs, _labels(spark, data_dir)))
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, decoded again as a check."""
+    return piece_encoding.encode_texts(_documents(spark, data_dir))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))

@@ -40,10 +40,14 @@ RANDOM_SAMPLES = 20_000
 
 def train(samples: Iterable[tuple[str, bool]]) -> np.ndarray:
     """Log-likelihood ratio of every character pair, from strings labelled True when random."""
-    counts = np.full((2, len(ALPHABET) + 1, len(ALPHABET) + 1), 0.5)
+    size = len(ALPHABET) + 1
+    counts = np.full((2, size, size), 0.5)
+    strings: tuple[list[str], list[str]] = ([], [])
     for text, is_random in samples:
-        codes = _CODE[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
-        np.add.at(counts[int(is_random)], (codes[:-1], codes[1:]), 1)
+        strings[is_random].append(text)
+    for table, texts in zip(counts, strings):
+        codes = _CODE[np.frombuffer("\n".join(texts).encode("ascii", "replace"), np.uint8)]
+        table += np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size)
     logs = np.log(counts / counts.sum(2, keepdims=True))
     return logs[1] - logs[0]
 
