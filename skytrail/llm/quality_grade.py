@@ -22,7 +22,7 @@ ROWS = 1 << 18
 #: Bytes of the end of a word that have a weight of their own, as markup and punctuation sit there.
 ENDING = 2
 #: Labelled documents of each grade used for training, at most.
-SAMPLE = 3000
+SAMPLE = 2000
 EPOCHS, BATCH, RATE, DECAY = 10, 64, 0.5, 1e-4
 #: A document is selected when the probability of a grade above the lowest reaches this.
 SELECT = 0.5
@@ -42,7 +42,7 @@ def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     windows = spans.window_hashes(words ^ spans.mix(text.astype(np.uint64) + np.uint64(1)), 4)
     again[: len(windows)] = spans.repeated(windows)
     rows = np.stack([words % np.uint64(ROWS - 2) + np.uint64(2), tails % np.uint64(ROWS - 2) + np.uint64(2), again.astype(np.uint64)], 1)
-    return rows.astype(np.int64).ravel(), 3 * first
+    return rows.astype(np.int32).ravel(), 3 * first
 
 
 @dataclass
@@ -61,7 +61,7 @@ class Grader:
 def train(sample: pa.Table, grades: int, seed: int = 5) -> Grader:
     """Fits to (text, grade) by gradient steps on the cumulative likelihood of the grades."""
     rng = np.random.default_rng(seed)
-    rows, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    rows, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for chunk in sample.column("text").chunks:
         for _, _, data, bounds in spans.text_blocks(chunk):
             found, first = features(data, bounds)

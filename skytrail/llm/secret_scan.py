@@ -34,7 +34,7 @@ _CODE = np.full(128, len(ALPHABET), np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
 #: Documents whose words are the samples of ordinary identifiers, at most.
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 300
 RANDOM_SAMPLES = 20_000
 
 

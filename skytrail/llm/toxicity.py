@@ -26,7 +26,7 @@ WIDTHS = (1, 2, 3)
 #: Bytes of the beginnings of a word that have rows of their own.
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents of each class used for training, at most.
-SAMPLE = 3000
+SAMPLE = 2000
 BATCH, RATE = 32, 0.1
 #: Passes over the sample, at least, and gradient steps, at least.
 EPOCHS, STEPS = 6, 400
@@ -92,8 +92,11 @@ class Network:
 
 def _odds(rows: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How much likelier each row is in toxic texts: smoothed log ratio of document frequencies."""
-    seen = np.unique(text.astype(np.int64)[:, None] * ROWS + rows)
-    counts = [np.bincount(seen[toxic[seen // ROWS] == c] % ROWS, minlength=ROWS) for c in (0, 1)]
+    counts = np.zeros((2, ROWS))
+    first = np.searchsorted(text, np.arange(len(toxic) + 1))
+    for a, b, label in zip(first, first[1:], toxic):
+        if label >= 0:
+            counts[label, np.unique(rows[a:b])] += 1
     shares = [max((toxic == c).mean(), 1e-3) for c in (0, 1)]
     clean, bad = ((n + PRIOR * s) / (PRIOR * s) for n, s in zip(counts, shares))
     return np.log(bad / clean).astype(np.float32)
