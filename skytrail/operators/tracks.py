@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from skytrail.functions.geo import line_text, point_text, previous_elements, segment_text
 from skytrail.functions.timetext import fact_datetime
-from skytrail.operators.lookup import join_lookup
 from skytrail.operators.sequence import previous_row, time_bucket
 
 DAY = "2026-05-12"
@@ -62,7 +61,7 @@ def known_operators(registry: DataFrame) -> DataFrame:
 
 def positions_with_registry(positions: DataFrame, registry: DataFrame) -> DataFrame:
     """Pair each position with every registry record of its address that has an operator."""
-    return join_lookup(positions, known_operators(registry), on="icao24").select(
+    return positions.join(known_operators(registry), "icao24").select(
         "icao24", "SessionID", "DateTimeG", "lng", "lat", "Alt", "operator", "manufacturername", "model"
     )
 
@@ -91,32 +90,42 @@ def _ordered_points(df: DataFrame, keys: list[str], point: Column, time_micros:
     )
 
 
-def session_paths(positions: DataFrame, registry: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Every path of the positions: one row per session and registry identity."""
+def _path_points(positions: DataFrame, registry: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Every path with its ordered points still apart, for aircraft with a known operator only."""
     point = F.struct(F.col("DateTimeG"), F.col("lng"), F.col("lat"), F.col("Alt"))
     micros = F.unix_micros(F.col("DateTimeG").cast("timestamp"))
-    paths = _ordered_points(positions, ["SessionID", "icao24"], point, micros, bucket_seconds).select(
-        "SessionID",
-        "icao24",
-        "lowest",
-        "_n",
-        line_text(F.transform(F.col("_points"), lambda p: point_text(p["lng"], p["lat"]))).alias("flightpath"),
-    )
+    paths = _ordered_points(positions, ["SessionID", "icao24"], point, micros, bucket_seconds)
     identities = known_operators(registry).groupBy("icao24", "operator", "manufacturername", "model").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    return join_lookup(paths, identities, on="icao24").select(
+    return paths.join(identities, "icao24").withColumn("path_length", (F.col("_n") * F.col("_copies")).cast("bigint"))
+
+
+def _with_lines(paths: DataFrame) -> DataFrame:
+    return paths.select(
         "icao24",
         "SessionID",
         "operator",
         F.col("lowest").cast("bigint").alias("lowest"),
         "manufacturername",
         "model",
-        "flightpath",
-        (F.col("_n") * F.col("_copies")).cast("bigint").alias("path_length"),
+        line_text(F.transform(F.col("_points"), lambda p: point_text(p["lng"], p["lat"]))).alias("flightpath"),
+        "path_length",
     )
 
 
+def session_paths(positions: DataFrame, registry: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Every path of the positions: one row per session and registry identity."""
+    return _with_lines(_path_points(positions, registry, bucket_seconds))
+
+
+def longest_session_paths(
+    positions: DataFrame, registry: DataFrame, k: int = TOP_K, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """The k paths with the most points; only their lines are written out."""
+    return _with_lines(top_paths(_path_points(positions, registry, bucket_seconds), k))
+
+
 def top_paths(paths: DataFrame, k: int = TOP_K, keys: list[str] = PATH_KEYS) -> DataFrame:
     """The k paths with the most points; ties ranked by the group keys, NULLs first."""
     return paths.orderBy(F.desc("path_length"), *[F.asc_nulls_first(c) for c in keys]).limit(k)
@@ -188,25 +197,25 @@ def top_paths_nested(
             "window_start",
             F.array_min(F.transform("_pts", lambda c: c["Alt"])).alias("lowest"),
             F.size("_pts").alias("_n"),
-            line_text(F.transform(_sorted_children(F.col("_pts")), lambda p: point_text(p["Lng"], p["Lat"]))).alias(
-                "flightpath"
-            ),
+            "_pts",
         )
     )
     identities = known_operators(registry).groupBy("icao24", "operator", "manufacturername", "model").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    joined = join_lookup(paths, identities, on="icao24").select(
+    joined = paths.join(identities, "icao24").select(
         "icao24",
         "window_start",
         "operator",
         F.col("lowest").cast("bigint").alias("lowest"),
         "manufacturername",
         "model",
-        "flightpath",
+        "_pts",
         (F.col("_n") * F.col("_copies")).cast("bigint").alias("path_length"),
     )
-    return top_paths(joined, k, ["icao24", "window_start", "operator", "manufacturername", "model"])
+    best = top_paths(joined, k, ["icao24", "window_start", "operator", "manufacturername", "model"])
+    line = line_text(F.transform(_sorted_children(F.col("_pts")), lambda p: point_text(p["Lng"], p["Lat"])))
+    return best.select(*(line.alias("flightpath") if c == "_pts" else c for c in best.columns))
 
 
 def low_segments_nested(nested: DataFrame, day: str | _dt.date = DAY, ceiling: int = CEILING) -> DataFrame:

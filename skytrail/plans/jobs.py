@@ -145,7 +145,7 @@ def session_paths(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFra
 
 def top_flight_paths(spark: SparkSession, data_dir: str, day: str = DAY, k: int = tracks.TOP_K) -> DataFrame:
     """The day's k flight paths with the most points."""
-    return tracks.top_paths(session_paths(spark, data_dir, day), k)
+    return tracks.longest_session_paths(positions_for_day(spark, data_dir, day), wh.registry(spark, data_dir), k)
 
 
 def low_altitude_segments(

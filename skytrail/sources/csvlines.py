@@ -18,13 +18,19 @@ CHUNK_LINES = 200_000
 
 # A field after its leading comma: a quoted value with doubled quotes inside, or plain
 # text up to the next comma. The record gets a comma in front, so every field has one.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# The possessive runs keep long quoted values off the matcher's stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Group physical lines into records: (record_line, text), in file terms."""
+    """Group physical lines into records: (record_line, text), in file terms.
+
+    Fails at once if a quote is never closed: all later lines would be one record.
+    """
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    if (lines.agg(F.sum(quotes)).first()[0] or 0) % 2:
+        raise ValueError("malformed records (a quote is never closed)")
     staged = lines.select(
         "line_no",
         "text",

@@ -109,16 +109,31 @@ def _location(spark: SparkSession, table: str, partition: str | None = None) ->
 
 
 def recluster_day(spark: SparkSession, table: str, day: str) -> DataFrame:
-    """Rewrite one day of the flat table sorted on Hex and switch to it atomically.
+    """Rewrite one day of the flat table sorted on Hex and switch to it in one catalog step.
 
     The new files go to a fresh folder; the previous files stay where they
-    are, no longer referenced by the table. Returns the day's rows.
+    are, no longer referenced by the table. If rows are appended to the day
+    while it is copied, it is copied again before the switch. Returns the
+    day's rows.
     """
     spec = f"DMG = DATE'{day}'"
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
-    target = f"{_location(spark, table)}/_reclustered/DMG={day}/{uuid.uuid4().hex}"
-    rows = spark.table(table).where(F.col("DMG") == F.lit(day).cast("date")).drop("DMG")
-    rows.repartitionByRange("Hex", "TMG").sortWithinPartitions("Hex", "TMG").write.parquet(target)
+    # Adding a partition that exists would point it back at its first folder.
+    if spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").isEmpty():
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+    copied = None
+    while copied != (files := _day_files(spark, table, day)):
+        copied = files
+        target = f"{_location(spark, table)}/_reclustered/DMG={day}/{uuid.uuid4().hex}"
+        rows = _day_rows(spark, table, day).drop("DMG")
+        rows.repartitionByRange("Hex", "TMG").sortWithinPartitions("Hex", "TMG").write.parquet(target)
     spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{target}'")
+    return _day_rows(spark, table, day).select(*FLAT_COLUMNS)
+
+
+def _day_rows(spark: SparkSession, table: str, day: str) -> DataFrame:
     spark.catalog.refreshTable(table)
-    return read_flat(spark, table).where(F.col("DMG") == F.lit(day).cast("date"))
+    return spark.table(table).where(F.col("DMG") == F.lit(day).cast("date"))
+
+
+def _day_files(spark: SparkSession, table: str, day: str) -> list[str]:
+    return sorted(_day_rows(spark, table, day).inputFiles())

@@ -3,7 +3,7 @@
 import pytest
 
 from skytrail.schemas import REGISTRY_COLUMNS, TYPE_COLUMNS
-from skytrail.sources import lookups
+from skytrail.sources import csvlines, lookups
 
 
 def lines(spark, texts):
@@ -94,3 +94,17 @@ def test_record_assembly_matches_csv_module(spark, records, chunk):
     rows = sorted((tuple(r[:3]) for r in got.select("c1", "c2", "c3").collect()), key=repr)
     assert rows == sorted(want, key=repr)
     assert got.where("_problem IS NOT NULL").count() == 0
+
+
+def test_long_quoted_value_loads(spark):
+    # A made-up note of a million characters with doubled quotes.
+    note = 'a ""note"", ' * 80_000
+    got = csvlines.parse_records(
+        csvlines.assemble_records(lines(spark, ["a,b", f'1,"{note}', 'end"'])), ["a", "b"], 2, 2, False
+    ).collect()
+    assert [(r.a, r.b, r._problem) for r in got] == [("1", note.replace('""', '"') + "\nend", None)]
+
+
+def test_quote_that_is_never_closed_fails_before_records_are_built(spark):
+    with pytest.raises(ValueError, match="never closed"):
+        csvlines.assemble_records(lines(spark, ["a,b", '1,"open', "2,x"]))

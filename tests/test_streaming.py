@@ -25,6 +25,8 @@ def write_file(spark, folder, rows):
 
 
 def new_job(spark, tmp_path, **kw):
+    # A short tolerance, so that few seconds of input close a session.
+    kw.setdefault("tolerance", "10 seconds")
     db = f"s_{uuid.uuid4().hex[:8]}"
     flat, nested = tables.declare_fact_tables(spark, db, str(tmp_path / "wh"))
     job = ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), flat_table=flat,
@@ -147,3 +149,13 @@ def test_local_runs_print_nested_records(spark, tmp_path, capfd):
     out = capfd.readouterr().out
     assert [len(r.transponder) for r in tables.read_nested(spark, nested).collect()] == [2]
     assert "A00007" in out, out
+
+
+def test_folder_feed_out_of_publish_order(spark, tmp_path):
+    # Published half a minute to minutes before rows that were read earlier, yet all on time.
+    write_file(spark, str(tmp_path / "sbs_feed.parquet"), [(1, 300, line("A00001", 299)), (2, 330, line("B00002", 329))])
+    write_file(spark, str(tmp_path / "sbs_feed.parquet"), [(3, 301, line("C00003", 300)), (4, 60, line("D00004", 59))])
+    flat, _ = tables.declare_fact_tables(spark, f"s_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    job = ingest.IngestJob(spark, f"{tmp_path}/sbs_feed.parquet*", str(tmp_path / "work"), flat_table=flat, files_per_batch=1)
+    ingest.replay(job, ["sessions"])
+    assert sorted(r.Hex for r in tables.read_flat(spark, flat).collect()) == ["A00001", "B00002", "C00003", "D00004"]

@@ -15,7 +15,7 @@ def test_declare_append_recluster(spark, tmp_path):
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {flat}").collect()}
     assert props["label"] == tables.LABEL and props["clustering"] == "Hex"
     comments = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE TABLE {flat}").collect()}
-    assert comments["Hex"].startswith("Aircraft Mode S")
+    assert comments["Hex"].startswith("Aircraft address")
 
     sessioned = sessions.assign_sessions(example_messages(spark))
     rows = sessions.flat_rows(sessioned)
@@ -45,3 +45,25 @@ def test_day_filter_prunes_partitions(spark, tmp_path):
     plan = tables.read_flat(spark, flat).where(F.col("DMG") == F.lit("2020-12-02").cast("date"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(DMG" in text
+
+
+def test_recluster_keeps_rows_appended_in_between(spark, tmp_path, monkeypatch):
+    flat, _ = tables.declare_fact_tables(spark, f"t_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    rows = sessions.flat_rows(sessions.assign_sessions(example_messages(spark)))
+    day = str(rows.select("DMG").first()[0])
+    one = rows.where(f"DMG = DATE'{day}'").count()
+    for times in (1, 2):
+        tables.append_flat(spark, flat, rows)
+        assert tables.recluster_day(spark, flat, day).count() == times * one
+
+    listed, calls = tables._day_files, []
+
+    def append_while_copying(*args):
+        calls.append(args)
+        if len(calls) == 2:  # after the first copy, before the switch
+            tables.append_flat(spark, flat, rows)
+        return listed(*args)
+
+    monkeypatch.setattr(tables, "_day_files", append_while_copying)
+    assert tables.recluster_day(spark, flat, day).count() == 3 * one
+    assert len(calls) == 3

@@ -122,3 +122,14 @@ def test_low_segments_match_brute_force(spark, points, bucket):
         (r.Alt, f"POINT({r.pt})" if r.pt == r.prev else f"LINESTRING({r.pt}, {r.prev})") for r in linked.collect()
     )
     assert got == want
+
+
+def test_bad_latitude_fails_only_for_known_aircraft(spark):
+    pos = tracks.positions_for_day(facts(spark), DAY)
+    pos = pos.withColumn("lat", F.when(F.col("icao24") == "a00002", 95.0).otherwise(F.col("lat")))
+    known = registry(spark, [("a00001", "Acme", "M1", "Alpha Air")])
+    assert tracks.session_paths(pos, known).count() == len(tracks.session_paths(pos, known).collect()) == 2
+    assert len(tracks.longest_session_paths(pos, known).collect()) == 2
+    for report in (tracks.session_paths, tracks.longest_session_paths):
+        with pytest.raises(Exception, match="(?i)latitude"):
+            report(pos, registry(spark)).collect()
