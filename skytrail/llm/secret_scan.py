@@ -75,10 +75,13 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
     found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED]
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    base = list(found)
+    base, k, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if word.isdigit() or any(a < m.end() and m.start() < b for a, b, _ in base):
+        while k < len(base) and base[k][0] < m.end():
+            reach = max(reach, base[k][1])
+            k += 1
+        if word.isdigit() or m.start() < reach:
             continue
         codes = _CODE[np.frombuffer(word.encode(), np.uint8)]
         if ratios[codes[:-1], codes[1:]].sum() > np.log(RARITY):
