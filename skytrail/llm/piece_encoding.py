@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +42,12 @@ class Transducer:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self.values = {i: b for b, i in self.bytes.items()}
-        self.longest = max(map(len, self.ids), default=1)
+        # Yields the arcs that end at each character, from left to right.
+        self.arcs = ahocorasick.Automaton()
+        for piece in self.ids:
+            if len(piece) > 1:
+                self.arcs.add_word(piece, piece)
+        self.arcs.make_automaton()
         crossing = any(BLANK in p.lstrip(BLANK) for p in self.ids)
         # A stretch is some marks and what follows them up to the next.
         self.stretch = re.compile(r"(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
@@ -72,14 +78,12 @@ class Transducer:
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
         """Ids along the path of finite cost through one stretch."""
-        last: list[str] = [""] * (len(text) + 1)
-        for end in range(1, len(text) + 1):
-            last[end] = text[end - 1]
-            for start in range(max(0, end - self.longest), end - 1):
-                piece = text[start:end]
-                if piece in self.ids and self.costs_nothing(last[start], piece):
-                    last[end] = piece
-                    break
+        # For every prefix the last piece of its own path, which begins as a single character.
+        last = ["", *text]
+        for end, piece in self.arcs.iter(text):
+            left = last[end + 1 - len(piece)]
+            if len(piece) > len(last[end + 1]) and self.costs_nothing(left, piece):
+                last[end + 1] = piece
         out, end = [], len(text)
         while end:
             piece = last[end]
