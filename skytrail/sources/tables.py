@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytrail.runtime import hadoop_path
 from skytrail.schemas import FLAT_COLUMNS, FLAT_SCHEMA, NESTED_SCHEMA
 
 FLAT_TABLE = "transponder"
@@ -74,16 +75,59 @@ def _clustered(rows: DataFrame, day_col: str, order: list[str]) -> DataFrame:
     return rows.repartitionByRange(day_col, *order).sortWithinPartitions(day_col, *order)
 
 
+def flat_layout(rows: DataFrame) -> DataFrame:
+    """Flat rows in the column order and clustering of the flat table."""
+    ordered = [c for c in FLAT_COLUMNS if c != "DMG"] + ["DMG"]
+    return _clustered(rows.select(*ordered), "DMG", ["Hex", "TMG"])
+
+
+def nested_layout(rows: DataFrame) -> DataFrame:
+    """Nested rows with their day, in the column order and clustering of the nested table."""
+    with_day = rows.select(*NESTED_SCHEMA.fieldNames(), F.to_date("window_start").alias("window_date"))
+    return _clustered(with_day, "window_date", ["Hex", "window_start"])
+
+
 def append_flat(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append flat rows (the 23 fact columns) to the flat table, clustered on Hex."""
-    ordered = [c for c in FLAT_COLUMNS if c != "DMG"] + ["DMG"]
-    _clustered(rows.select(*ordered), "DMG", ["Hex", "TMG"]).write.insertInto(table)
+    flat_layout(rows).write.insertInto(table)
 
 
 def append_nested(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append nested session rows to the nested table, by day of window_start, clustered on Hex."""
-    with_day = rows.select(*NESTED_SCHEMA.fieldNames(), F.to_date("window_start").alias("window_date"))
-    _clustered(with_day, "window_date", ["Hex", "window_start"]).write.insertInto(table)
+    nested_layout(rows).write.insertInto(table)
+
+
+def stage(spark: SparkSession, table: str, rows: DataFrame, path: str) -> None:
+    """Write rows in the layout of ``table`` to ``path``, where no reader of the table sees them.
+
+    Every row needs a day.
+    """
+    schema = spark.table(table).schema
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    typed.write.partitionBy(schema.names[-1]).parquet(path)
+
+
+def publish(spark: SparkSession, table: str, path: str) -> None:
+    """Move the files staged at ``path`` into the table.
+
+    It may be repeated after a failure: files that were moved before are no longer at ``path``.
+    """
+    fs, staged = hadoop_path(spark, path)
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for day in (status.getPath() for status in fs.listStatus(staged) if status.isDirectory()):
+        column, value = day.getName().split("=")
+        spec = f"{column} = DATE'{value}'"
+        # Adding a partition that exists would point it back at its first folder.
+        if day.getName() not in known:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
+        files = [status.getPath() for status in fs.listStatus(day)]
+        if not files:
+            continue
+        folder = _location(spark, table, spec)
+        fs.mkdirs(hadoop_path(spark, folder)[1])
+        for file in files:
+            if not fs.rename(file, hadoop_path(spark, f"{folder}/{file.getName()}")[1]):
+                raise OSError(f"cannot move {file} to {folder}")
 
 
 def read_flat(spark: SparkSession, table: str) -> DataFrame:

@@ -1,0 +1,45 @@
+"""Writes each micro-batch of a stream to its tables exactly once.
+
+A batch is first written to a folder of its own, for all tables together. Renaming that folder to the
+batch's number settles its rows; then its files move into the tables one by one. A batch that runs
+again finds the renamed folder and only moves the files that are still there, so it neither loses nor
+repeats rows wherever the first try stopped. This needs a file system that renames folders in one
+step, such as HDFS.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from skytrail.runtime import hadoop_path
+from skytrail.sources import tables
+
+
+class WriteOnce:
+    """A ``foreachBatch`` function. ``outputs`` turns a batch into the rows to append, by table name."""
+
+    def __init__(self, log_path: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+        self.log_path = log_path
+        self.outputs = outputs
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        settled = f"{self.log_path}/batch={batch_id}"
+        fs, target = hadoop_path(spark, settled)
+        if not fs.exists(target):
+            attempt = f"{self.log_path}/attempt-{uuid.uuid4().hex}"
+            _, source = hadoop_path(spark, attempt)
+            fs.mkdirs(source)
+            batch.persist()
+            try:
+                for table, rows in self.outputs(batch).items():
+                    tables.stage(spark, table, rows, f"{attempt}/{table}")
+            finally:
+                batch.unpersist()
+            if not fs.rename(source, target):
+                raise OSError(f"cannot rename {attempt} to {settled}")
+        for status in fs.listStatus(target):
+            tables.publish(spark, status.getPath().getName(), status.getPath().toString())

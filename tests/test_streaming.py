@@ -3,11 +3,13 @@
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
+import pytest
 
+from skytrail.operators import messages, sessions
 from skytrail.schemas import FEED_SCHEMA
 from skytrail.sources import tables
 from skytrail.streaming import ingest
+from skytrail.streaming.commits import WriteOnce
 
 T0 = dt.datetime(2026, 5, 12, 10, 0, 0)
 
@@ -72,14 +74,44 @@ def test_restart_loses_and_repeats_nothing(spark, tmp_path):
         "C00003 2026-05-12 10:06:40.000000", "D00004 2026-05-12 10:11:40.000000"]
 
 
-def test_retried_batch_writes_once(spark, tmp_path):
-    written = []
-    sink = ingest._CommitOnce(str(tmp_path / "log"), lambda s, b: written.append(b.count()))
-    batch = spark.range(3)
-    sink(batch, 0)
-    sink(batch, 0)
-    sink(batch, 1)
-    assert written == [3, 3]
+def test_retried_batch_writes_once(spark, tmp_path, monkeypatch):
+    flat, nested = tables.declare_fact_tables(spark, f"s_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    feed = [(k, T0, line(f"A0000{k}", 86400 * (k % 2))) for k in range(1, 5)]
+    typed = messages.classify(spark.createDataFrame(feed, "msg_id long, session_start timestamp, line string"), payload="line")
+
+    def outputs(batch):
+        return {flat: tables.flat_layout(sessions.flat_rows(batch)), nested: tables.nested_layout(sessions.nest(batch))}
+
+    sink = WriteOnce(str(tmp_path / "log"), outputs)
+    stage, publish = tables.stage, tables.publish
+
+    def fail_on(table, step):
+        def run(spark, name, *rest):
+            if name == table:
+                raise RuntimeError("lost")
+            step(spark, name, *rest)
+        return run
+
+    def counts():
+        return tables.read_flat(spark, flat).count(), tables.read_nested(spark, nested).count()
+
+    # The first try stops after writing the flat rows, the second with one of the tables filled.
+    monkeypatch.setattr(tables, "stage", fail_on(nested, stage))
+    with pytest.raises(RuntimeError):
+        sink(typed, 0)
+    assert counts() == (0, 0)
+    monkeypatch.setattr(tables, "stage", stage)
+    monkeypatch.setattr(tables, "publish", fail_on(nested, publish))
+    with pytest.raises(RuntimeError):
+        sink(typed, 0)
+    monkeypatch.setattr(tables, "publish", publish)
+    for _ in range(2):
+        sink(typed, 0)
+        assert counts() == (4, 4)
+    # Rows also reach a day whose files were moved by reclustering.
+    tables.recluster_day(spark, flat, "2026-05-12")
+    sink(typed, 1)
+    assert counts() == (8, 8)
 
 
 def test_passthrough_keeps_late_messages(spark, tmp_path):
@@ -96,7 +128,6 @@ def test_streamed_tables_equal_batch_replay_of_on_time_messages(spark):
     import os
 
     from conftest import data_root
-    from skytrail.operators import sessions
     from skytrail.plans import warehouse
 
     folder = os.path.join(data_root(), "sf0.001")
