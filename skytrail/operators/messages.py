@@ -29,10 +29,6 @@ _DOUBLE_FIELDS = ["Lat", "Lng"]
 PARSED_COLUMNS = MESSAGE_FIELDS + ["MG", "ML"]
 
 
-def _raw(name: str) -> Column:
-    return F.col(f"_raw_{name}")
-
-
 def classify(feed: DataFrame, payload: str = "value") -> DataFrame:
     """Add ``message`` (accepted text), ``reason`` and the typed fields to each payload row.
 
