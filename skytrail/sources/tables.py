@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from skytrail.runtime import hadoop_path
 from skytrail.schemas import FLAT_COLUMNS, FLAT_SCHEMA, NESTED_SCHEMA
@@ -37,35 +37,42 @@ def _ddl_columns(schema: StructType) -> str:
     return ",\n  ".join(parts)
 
 
-def declare_fact_tables(spark: SparkSession, database: str, root: str) -> tuple[str, str]:
-    """Create the database and both empty fact tables if they do not exist.
-
-    Returns the qualified names (flat, nested).
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
-    flat = f"{database}.{FLAT_TABLE}"
-    nested = f"{database}.{NESTED_TABLE}"
+def declare_flat(spark: SparkSession, table: str, path: str) -> None:
+    """Create the flat fact table at ``path`` if it does not exist."""
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {flat} (
+        f"""CREATE TABLE IF NOT EXISTS {table} (
   {_ddl_columns(FLAT_SCHEMA)}
 ) USING parquet
 PARTITIONED BY (DMG)
-LOCATION '{root}/{FLAT_TABLE}'
+LOCATION '{path}'
 COMMENT 'Transponder messages, one row per message, named by session'
 TBLPROPERTIES ('label' = '{LABEL}', 'clustering' = 'Hex')"""
     )
-    nested_schema = StructType(list(NESTED_SCHEMA.fields) + [StructType.fromJson(
-        {"type": "struct", "fields": [{"name": "window_date", "type": "date", "nullable": True,
-                                        "metadata": {"comment": "UTC day of window_start"}}]}).fields[0]])
+
+
+def declare_nested(spark: SparkSession, table: str, path: str) -> None:
+    """Create the nested fact table at ``path`` if it does not exist."""
+    day = StructField("window_date", DateType(), True, {"comment": "UTC day of window_start"})
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {nested} (
-  {_ddl_columns(nested_schema)}
+        f"""CREATE TABLE IF NOT EXISTS {table} (
+  {_ddl_columns(StructType([*NESTED_SCHEMA.fields, day]))}
 ) USING parquet
 PARTITIONED BY (window_date)
-LOCATION '{root}/{NESTED_TABLE}'
+LOCATION '{path}'
 COMMENT 'Transponder sessions, one row per session with its messages nested'
 TBLPROPERTIES ('label' = '{LABEL}', 'clustering' = 'Hex')"""
     )
+
+
+def declare_fact_tables(spark: SparkSession, database: str, root: str) -> tuple[str, str]:
+    """Create the database and both empty fact tables if they do not exist.
+
+    Returns the qualified names (flat, nested).
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    flat, nested = f"{database}.{FLAT_TABLE}", f"{database}.{NESTED_TABLE}"
+    declare_flat(spark, flat, f"{root}/{FLAT_TABLE}")
+    declare_nested(spark, nested, f"{root}/{NESTED_TABLE}")
     return flat, nested
 
 

@@ -114,6 +114,13 @@ def test_retried_batch_writes_once(spark, tmp_path, monkeypatch):
     assert counts() == (8, 8)
 
 
+def test_missing_tables_are_created(spark, tmp_path):
+    flat, nested = (f"{kind}_{uuid.uuid4().hex[:8]}" for kind in ("flat", "nested"))
+    write_file(spark, str(tmp_path / "in"), [(1, 1, line("A00001", 0))])
+    ingest.replay(ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), flat_table=flat, nested_table=nested), ["sessions"])
+    assert tables.read_flat(spark, flat).count() == tables.read_nested(spark, nested).count() == 1
+
+
 def test_passthrough_keeps_late_messages(spark, tmp_path):
     job, flat, _ = new_job(spark, tmp_path)
     folder = str(tmp_path / "in")
