@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,14 +25,24 @@ from skytrail.llm import boosting, sample_pages
 #: Made-up pages for training.
 PAGES = 800
 
+#: Comments, tags and declarations; only a quote right after an equals sign opens a quoted value.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>|<[!?/][^>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements that lie within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold no markup, with the end tag that each reaches to.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+#: Elements whose text isn't read; those that can't hold their like end where another one starts.
+HIDDEN = frozenset("button iframe noscript select svg template".split())
+ALONE = HIDDEN - {"svg", "template"}
+BLOCKS = frozenset(
+    "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header html li main menu nav ol p pre section table tbody td tfoot th thead tr ul".split()
+)
 #: A new one of these ends an open one.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that a closing tag inside them doesn't reach beyond.
@@ -56,6 +67,55 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(w for v in values for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower()))
 
 
+def _markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """All markup as (start, end, slash of an end tag, tag, attributes); raw elements are one piece."""
+    at = drawing = 0
+    while m := MARKUP.search(html, at):
+        at, slash, tag, attributes = m.end(), m[1] or "", (m[2] or "").lower(), m[3] or ""
+        closed = attributes.endswith("/")
+        if tag == "svg" and not closed:
+            drawing = max(drawing + (-1 if slash else 1), 0)
+        elif tag in RAW and not slash and not (drawing and closed):
+            end = RAW[tag].search(html, at)
+            at = end.end() if end else len(html)
+        yield m.start(), at, slash, tag, attributes
+
+
+def _hidden_ends(markup: list[tuple[int, int, str, str, str]]) -> dict[int, int]:
+    """Where each hidden element ends, both as places in ``markup``.
+
+    One without an end tag reaches to the next block or to the end of the element around it.
+    """
+    ends: dict[int, int] = {}
+    stack: list[int] = []
+    blocks: list[int] = []
+    opened: dict[str, int] = defaultdict(int)
+
+    def close(at: int) -> str:
+        start = stack.pop()
+        tag = markup[start][3]
+        opened[tag] -= 1
+        if tag in HIDDEN:
+            k = bisect(blocks, start)
+            ends[start] = at if markup[at : at + 1] and markup[at][2:4] == ("/", tag) else blocks[k] if k < len(blocks) else at
+        return tag
+
+    for k, (_, _, slash, tag, attributes) in enumerate(markup):
+        if not tag or tag in VOID or tag in RAW:
+            continue
+        if tag in BLOCKS:
+            blocks.append(k)
+        if (slash or tag in ALONE) and opened[tag]:
+            while close(k) != tag:
+                pass
+        if not slash and not (tag == "svg" and attributes.endswith("/")):
+            stack.append(k)
+            opened[tag] += 1
+    while stack:
+        close(len(markup))
+    return ends
+
+
 def parse(html: str) -> Page:
     """Reads a page, however broken its markup is."""
     page = Page(["html"], [-1], [()], [True], [], [0])
@@ -75,16 +135,20 @@ def parse(html: str) -> Page:
             if link:
                 page.link_chars[stack[-1]] += len(text)
 
-    for m in MARKUP.finditer(html):
-        take(html[at : m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
-        if not tag:
-            if m[1]:
-                parts.append(" ")
+    markup = list(_markup(html))
+    hidden_ends, resume = _hidden_ends(markup), -1
+    for place, (start, end, slash, tag, attributes) in enumerate(markup):
+        if place > resume:
+            take(html[at:start])
+        at = end
+        if not tag or place < resume:
+            continue
+        if tag in RAW or tag in HIDDEN:
+            parts.append(" ")
+            resume = hidden_ends.get(place, resume)
             continue
         if tag == "a":
-            link = 0 if m[2] else 1
+            link = 0 if slash else 1
         if tag in INLINE:
             continue
         if tag in VOID:
@@ -92,9 +156,9 @@ def parse(html: str) -> Page:
                 parts.append(" ")
             continue
         flush()
-        if tag in ("html", "body") and m[2]:
+        if tag in ("html", "body") and slash:
             continue
-        if m[2]:
+        if slash:
             for k in range(len(stack) - 1, 0, -1):
                 if page.tags[stack[k]] == tag:
                     del stack[k:]
@@ -110,11 +174,12 @@ def parse(html: str) -> Page:
                 break
         page.tags.append(tag)
         page.parents.append(stack[-1])
-        page.names.append(_names(m[4]) if m[4] else ())
-        page.labels.append("data-main" in m[4])
+        page.names.append(_names(attributes) if attributes else ())
+        page.labels.append("data-main" in attributes)
         page.link_chars.append(0)
         stack.append(len(page.tags) - 1)
-    take(html[at:])
+    if resume < len(markup):
+        take(html[at:])
     flush()
     return page
 

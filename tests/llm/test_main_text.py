@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from skytrail.llm import main_text, sample_pages
 
 EXTRACTOR = main_text.train()
@@ -36,3 +38,17 @@ def test_nothing_is_kept_inside_what_is_not():
 
     assert main_text.choose(page, np.array([5.0, -4.0, 3.0])) == [True, False, False]
     assert main_text.choose(page, np.array([5.0, -2.0, 3.0])) == [True, True, True]
+
+
+@pytest.mark.parametrize(
+    "piece",
+    [
+        '<svg class="icon"/>', "<svg><title/><path d='M0'/></svg>", "<svg><svg></svg><text>Hidden</text></svg>", "<button>Hidden", "<button><div>Hidden</div></button>", "<select><option>Hidden", "<span><svg><path></span>",
+        "<title-bar></title-bar>", "<button-group><button>Hidden</button></button-group>", "<img alt='it's'>", '<img alt="a > b">', "<iframe src='/x'>", "<template><p>Hidden</p></template>", "<script>'<p>Hidden</p>'</script >",
+    ],
+)
+def test_odd_markup_takes_no_text_with_it(piece):
+    said = [f"Sentence number {k} says a little more than the one before it. It ends here." for k in range(6)]
+    article = "".join(f"<p>{t}</p>" for t in said[:3]) + piece + "".join(f"<p>{t}</p>" for t in said[3:])
+    html = f"<html><body><div>{piece}</div>{piece}<article>{article}</article><footer><button>Up</button> It's ours.</footer></body></html>"
+    assert EXTRACTOR.texts([html]) == [" ".join(said)]
