@@ -16,6 +16,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Kinds in the order that decides between spans of the same start.
 KINDS = ("assign", "access", "hex", "random")
@@ -33,9 +34,34 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _CODE = np.full(128, len(ALPHABET), np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
-#: Documents whose words are the samples of ordinary identifiers, at most.
+#: Documents whose words are the samples of ordinary identifiers; more are read if their words are too few.
 SAMPLE_DOCS = 300
+LEAST_IDENTIFIERS = 20_000
 RANDOM_SAMPLES = 20_000
+#: Three ASCII words, of which identifiers can be made.
+WORDS = r"(?s)(?:(?<![A-Za-z0-9_])[A-Za-z]{2,}(?![A-Za-z0-9_]).*?){3}"
+#: Make up for the identifiers that a table lacks.
+COMMON = """
+about access account action active address after agent all amount and another array async author back backup balance base batch before
+begin between binary block body branch broker buffer build button bytes cache call category change channel character check child class
+clean client clock close cloud code collection color column command comment common company compare complete config connection content
+context control copy count country create current customer data database date debug default delete delivery depth description device
+directory display distance document domain down draft driver each edge element email empty enable encoding end engine entry error event
+every example export failure false feature field file filter final find first flag folder following font for format forward found from
+function general get global graph green group handler hash have header height help hidden history home host hour image import inbound
+index info initial input insert instance integer interface internal into invoice issue item job join journal json keep kernel key label
+language large last layer length level library light limit line link list load local lock log long lookup machine main manager map market
+mask master match maximum member memory message method metric minimum minute mode model module month mouse move name network next node
+note number object offset open operator option order other output owner package page parameter parent password path pattern payment
+people permission person phone picture pipeline place platform point policy position previous price print private process product profile
+project property protocol provider public query queue quick random range rate read record reference region register release remote report
+request reset resource response result return right role root route rule sample scale schedule schema score screen script search second
+section select sequence server service session setting shape share should show signal simple single size small source space special
+stack standard start state status step storage store stream string structure style subject summary support switch system table target
+task template test text that their this thread time title token total trace track train transaction transfer tree trigger type unique
+update upload user utility valid value vector version view visible volume warning water week weight which width window with word work
+world write year zone
+""".split()
 
 
 def train(samples: Iterable[tuple[str, bool]]) -> np.ndarray:
@@ -104,9 +130,29 @@ def mask(text: str, found: list[tuple[int, int, str]]) -> str:
 
 
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
-    """Trains on random strings and on the words of at most ``sample_docs`` documents."""
-    texts = docs.where("text is not null").select("text").limit(sample_docs)
-    return train([*made_up_random(), *identifiers(r.text for r in texts.toLocalIterator())])
+    """Trains on random strings and on the words of ``sample_docs`` different texts.
+
+    These are the texts of least hash among all that have words, so they are the same on every run.
+    More are taken while they give too few identifiers; what the table lacks then comes from common words.
+    """
+    place = F.xxhash64("text")
+    usable = docs.where(F.col("text").rlike(WORDS)).select(place.alias("place"), "text")
+    while True:
+        places = [r.place for r in usable.select("place").distinct().orderBy("place").limit(sample_docs).collect()]
+        samples = []
+        if places:
+            # Only ASCII words are used, so nothing else goes to the driver.
+            plain = F.regexp_replace("text", r"[^\x00-\x7F]+", " ").alias("text")
+            chosen = usable.where(F.col("place") <= places[-1]).select("place", plain).groupBy("place").agg(F.min("text").alias("text"))
+            samples = list(identifiers(r.text for r in chosen.orderBy("place").toLocalIterator()))
+        if len(samples) >= LEAST_IDENTIFIERS or len(places) < sample_docs:
+            break
+        sample_docs *= 8
+    if len(samples) < LEAST_IDENTIFIERS:
+        # Three words give four identifiers.
+        words = random.Random(13).choices(COMMON, k=LEAST_IDENTIFIERS - len(samples))
+        samples += identifiers([" ".join(words)])
+    return train([*made_up_random(), *samples])
 
 
 def scan_secrets(docs: DataFrame, ratios: np.ndarray | None = None) -> DataFrame:

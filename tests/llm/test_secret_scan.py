@@ -53,3 +53,18 @@ def test_scan_and_mask_tables(spark):
     masked = secret_scan.mask_secrets(docs, RATIOS).collect()
     assert [r.text for r in masked][:4] == [None, "", "é [secret] x", "é [secret] x"]
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_model_learns_from_the_whole_table(spark):
+    rng = random.Random(5)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
+    names = ["_".join(rng.choices(WORDS, k=4)) for _ in range(200)]
+    other = [(k, "слова без латинских букв " * 5 if k % 2 else "") for k in range(400)]
+    english = [(k, " ".join(rng.choices(WORDS, k=200))) for k in range(400, 600)]
+    learnt = []
+    for rows in (other + english, english[::-1] + other, other):
+        ratios = secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sum(bool(secret_scan.find_secrets(key, ratios)) for key in keys) > 190
+        assert sum(bool(secret_scan.find_secrets(name, ratios)) for name in names) < 5
+        learnt.append(ratios)
+    assert (learnt[0] == learnt[1]).all()
