@@ -23,7 +23,9 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Least length of a string that is judged by its randomness.
+JUDGED = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{JUDGED},}}")
 #: Least length of an assigned value.
 ASSIGNED = 6
 #: One string in so many is a secret; the log-likelihood ratio must make up for it.
@@ -103,15 +105,20 @@ def find_secrets(text: str, ratios: np.ndarray) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     base, k, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(text):
-        word = m[0]
+        # What the other spans leave of the string is judged piece by piece.
+        pieces, at = [], max(m.start(), reach)
         while k < len(base) and base[k][0] < m.end():
+            pieces.append((at, base[k][0]))
             reach = max(reach, base[k][1])
+            at = max(at, reach)
             k += 1
-        if word.isdigit() or m.start() < reach:
-            continue
-        codes = _CODE[np.frombuffer(word.encode(), np.uint8)]
-        if ratios[codes[:-1], codes[1:]].sum() > np.log(RARITY):
-            found.append((*m.span(), "random"))
+        for start, end in (*pieces, (at, m.end())):
+            word = text[start:end]
+            if end - start < JUDGED or word.isdigit():
+                continue
+            codes = _CODE[np.frombuffer(word.encode(), np.uint8)]
+            if ratios[codes[:-1], codes[1:]].sum() > np.log(RARITY):
+                found.append((start, end, "random"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

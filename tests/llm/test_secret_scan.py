@@ -68,3 +68,13 @@ def test_model_learns_from_the_whole_table(spark):
         assert sum(bool(secret_scan.find_secrets(name, ratios)) for name in names) < 5
         learnt.append(ratios)
     assert (learnt[0] == learnt[1]).all()
+
+
+def test_keys_joined_to_other_secrets_are_found():
+    rng = random.Random(8)
+    key = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+    access, number = "AKIA" + "Q7RZ" * 4, "0123456789abcdef01234567"
+    for text in (f"{access}/{key}", *(f"{number}{joint}{key}" for joint in "-_=/"), f"Z{key}-{number}", f"{key}/{access}/{key}"):
+        found = secret_scan.find_secrets(f"use {text} here", RATIOS)
+        assert key not in secret_scan.mask(text, secret_scan.find_secrets(text, RATIOS))
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:])) and {"random"} < {kind for *_, kind in found}
