@@ -9,30 +9,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from skytrail.llm import jaccard_join, packing, repetition, secret_scan, toxicity
 from skytrail.runtime import fresh_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't rejected; rows without one stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``row_key``: its place in the stored files.
+
+    Ids can be missing or repeated, so rows are told apart by this. Rows that aren't stored yet are.
+    """
+    try:
+        rows = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    except AnalysisException:
+        path = fresh_dir(spark, "rows")
+        docs.write.parquet(path)
+        return _keyed(spark, spark.read.parquet(path))
+    names = sorted(r.row_file for r in rows.select("row_file").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(names)), "file_number long, row_file string")
+    key = F.shiftleft("file_number", 40) + F.col("row_index")
+    return rows.join(F.broadcast(files), "row_file").select(*docs.columns, key.alias("row_key"))
+
+
+def _as_id(rows: DataFrame) -> DataFrame:
+    """``rows`` with the row key for a doc_id, as the operators take them."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose row key isn't a doc_id of ``rejected``."""
+    return rows.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose toxicity reaches their language's threshold; learns from the labels table."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _without(docs, toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).where("flagged"))
+    rows = _keyed(spark, docs)
+    return _without(rows, toxicity.score_toxicity(_as_id(rows), toxicity.fit(docs, labels)).where("flagged"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _without(docs, repetition.rate_repetition(docs).where("not kept"))
+    rows = _keyed(spark, docs)
+    return _without(rows, repetition.rate_repetition(_as_id(rows)).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document of smallest doc_id of each near-duplicate class."""
-    return _without(docs, jaccard_join.join_near_duplicates(docs).where("doc_id != class_id"))
+    """Keeps one row of each near-duplicate class, that of smallest doc_id."""
+    rows = _keyed(spark, docs)
+    classes = jaccard_join.join_near_duplicates(_as_id(rows)).select(F.col("doc_id").alias("row_key"), "class_id")
+    # A row without a doc_id is kept only if its whole class has none.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = classes.join(rows.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

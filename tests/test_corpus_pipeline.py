@@ -1,0 +1,39 @@
+"""All documents here are made up for the tests."""
+
+import random
+
+import corpus_pipeline
+from skytrail.llm import repetition
+
+SCHEMA = "doc_id long, text string, source string"
+
+
+def prose(seed):
+    rng = random.Random(seed)
+    words = ["".join(rng.choices("aeinorstldhu", k=rng.randint(3, 8))) for _ in range(300)]
+    return " ".join(" ".join(["the", *rng.choices(words, k=9), "and", "of", "that"]).capitalize() + "." for _ in range(20))
+
+
+def left(spark, stage, rows, folder):
+    """What a stage keeps of rows in several files, and of the same rows before they are stored."""
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs.repartition(3).write.parquet(folder)
+    found = [stage(spark, d, folder) for d in (spark.read.parquet(folder), docs)]
+    assert all(f.columns == docs.columns for f in found)
+    stored, fresh = (sorted(map(tuple, f.collect()), key=repr) for f in found)
+    assert stored == fresh
+    return stored
+
+
+def test_poor_rows_go_whatever_their_id(spark, tmp_path):
+    good, poor = prose(1), "buy now " * 200
+    kept = {r.doc_id: r.kept for r in repetition.rate_repetition(spark.createDataFrame([(1, good), (2, poor)], "doc_id long, text string")).collect()}
+    assert kept == {1: True, 2: False}
+    rows = [(None, poor, "a"), (None, good, "a"), (7, poor, "a"), (7, good, "b"), (8, good, "a")]
+    assert left(spark, corpus_pipeline.drop_poor, rows, f"{tmp_path}/docs") == sorted((r for r in rows if r[1] == good), key=repr)
+
+
+def test_one_row_of_each_class_is_kept(spark, tmp_path):
+    a, b, c, d = map(prose, range(4))
+    rows = [(5, a, "x"), (5, a, "x"), (3, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (9, c, "x"), (9, d, "x"), (4, c, "x")]
+    assert left(spark, corpus_pipeline.drop_near_duplicates, rows, f"{tmp_path}/docs") == sorted([(3, a, "x"), (None, b, "x"), (9, d, "x"), (4, c, "x")], key=repr)
