@@ -14,6 +14,7 @@ from skytrail.llm import (
     repetition,
     secret_scan,
     sharding,
+    spelling,
     toxicity,
 )
 
@@ -76,3 +77,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the spelling that it is a variant of."""
+    return spelling.group_variants(_documents(spark, data_dir))
