@@ -14,10 +14,21 @@ from skytrail.llm import (
     repetition,
     secret_scan,
     sharding,
+    source_divergence,
     spelling,
     toxicity,
+    url_filter,
 )
 
+#: Rules for web addresses that a crawl of these sites starts with.
+URL_RULES = [
+    url_filter.rule("allow", "com/"),
+    url_filter.rule("block", "example.com/en/"),
+    url_filter.rule("allow", "www.example.com/en/"),
+    url_filter.rule("block", "net/es/"),
+    url_filter.rule("block", "net/fr/"),
+]
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -82,3 +93,14 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frequent word of the documents with the spelling that it is a variant of."""
     return spelling.group_variants(_documents(spark, data_dir))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rules allow the address of every web page, and which rule decides."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return url_filter.judge(pages, spark.createDataFrame(URL_RULES))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of the documents differ within each language, and by which terms."""
+    return source_divergence.audit(_documents(spark, data_dir))
