@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from skytrail.runtime import fresh_dir
 
-#: Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates terms: all of ASCII but the letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Documents of a language that must use a term for it to count.
 LEAST_DOCUMENTS = 10
 #: The shares of a source or language are counted in parts of this.
@@ -46,7 +46,8 @@ def count_terms(docs: DataFrame, least_documents: int) -> tuple[DataFrame, DataF
     driver, which needs room for one string a kept term.
     """
     spark = docs.sparkSession
-    terms = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(TERM), F.lit(0))
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    terms = F.array_remove(F.split(lower, BETWEEN), "")
     found = docs.select(*GROUP, F.transform(terms, lambda t: F.concat("lang", F.lit("\0"), t)).alias("terms"))
     # An empty vocabulary can't be fitted, so there is always one term of no language.
     filler = spark.range(least_documents).select(F.array(F.lit("")).alias("terms"))
