@@ -1,4 +1,4 @@
-"""Points and lines as WKT text.
+"""Points and lines as WKT text, and distances.
 
 Coordinates print with a fixed number of decimals (rounded half up), so a
 line is stable text. Latitudes beyond +-90 fail the query; longitudes beyond
@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMALS = 5
+#: Radius of the sphere on which distances are measured.
+EARTH_KM = 6371
 
 
 def _fixed(x: Column, decimals: int) -> Column:
@@ -50,3 +52,11 @@ def line_text(points: Column) -> Column:
 def segment_text(current: Column, previous: Column) -> Column:
     """WKT of the segment from one point text back to the previous one."""
     return line_text(F.array(current, previous))
+
+
+def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Distance between two points along the surface."""
+    half_north = F.sin(F.radians(lat_b - lat_a) / 2)
+    half_east = F.sin(F.radians(lng_b - lng_a) / 2)
+    h = half_north * half_north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_east * half_east
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

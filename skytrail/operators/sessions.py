@@ -1,109 +1,79 @@
 """Per-aircraft sessions: a new session starts after a silence of at least the gap.
 
-Batch replay assigns every message its session start, the earliest
-generated time of its session:
-
 * per aircraft, messages are ordered by generated time ``MG``;
 * a message opens a session when it is the aircraft's first or comes at
   least ``gap`` after the previous one (exactly the gap splits; equal times
   join);
 * the session start is the ``MG`` of the message that opened it.
 
-The aircraft is split into time buckets (see :mod:`skytrail.operators.sequence`)
-so a hot aircraft never lands in one task. Within a bucket a sorted window
-finds the local session starts; a per-bucket summary carries the open
-session across bucket edges. One shuffle moves the messages; the rest moves
-one small row per aircraft and bucket. The sorted bucket rows are
-checkpointed to the shared folder (``spark.checkpoint.dir``) so that the scan,
-parse and shuffle run once although two branches read them.
+Messages of one aircraft less than a gap apart always share a session. So time is cut into slices
+of half a gap, and each slice of an aircraft is first reduced to its earliest and latest time, before
+any shuffle. Sessions are then found among these few spans, whose number grows with time but not
+with the messages in it, and each message takes the session of its slice. The messages themselves move
+once, keyed by aircraft and slice, which spreads even the busiest aircraft over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrail.functions.timetext import MICROS_TEXT, MILLIS_TEXT, session_name
-from skytrail.operators.sequence import BUCKET_COL, time_bucket
-from skytrail.runtime import checkpoint_in_place
+from skytrail.operators.sequence import time_bucket
 from skytrail.schemas import CHILD_COLUMNS, MESSAGE_FIELDS
 
 GAP_SECONDS = 60
-BUCKET_SECONDS = 3600
+#: Time covered by one piece of a long session while its messages are sorted.
+BUCKET_SECONDS = 300
+
+
+def slice_of(gap_seconds: float) -> Column:
+    """``_slice``: number of a message's slice of half a gap. An aircraft's messages in it share a session."""
+    return time_bucket(F.unix_micros("MG"), gap_seconds / 2).alias("_slice")
+
+
+def merge_spans(spans: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """Add ``session_start`` to spans of an aircraft's time (Hex, first, last), all in epoch microseconds.
+
+    Spans less than the gap apart share a session. They may overlap. The window runs over an aircraft's
+    spans, so there should be few of them for each of its messages.
+    """
+    order = Window.partitionBy("Hex").orderBy("first", "last")
+    silence = F.col("first") - F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(silence.isNull() | (silence >= int(round(gap_seconds * 1_000_000))), F.col("first"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.withColumn("_opens", opens).withColumn("session_start", F.max("_opens").over(so_far)).drop("_opens")
+
 
+def time_spans(messages: DataFrame, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """Earliest and latest time of each aircraft in slices of half a gap: Hex, _slice, first, last."""
+    t = F.unix_micros("MG")
+    return messages.groupBy("Hex", slice_of(gap_seconds)).agg(F.min(t).alias("first"), F.max(t).alias("last"))
 
-def assign_sessions(
-    messages: DataFrame,
-    gap_seconds: float = GAP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-    id_col: str | None = "msg_id",
-) -> DataFrame:
+
+def assign_sessions(messages: DataFrame, gap_seconds: float = GAP_SECONDS, id_col: str | None = "msg_id") -> DataFrame:
     """Add ``session_start`` (TIMESTAMP) to each typed message.
 
     With ``id_col``, rows repeating an id (queue redeliveries, which repeat
     the whole message) are kept once. Without it every row counts.
     """
-    gap = F.lit(int(round(gap_seconds * 1_000_000)))
-    t = F.unix_micros(F.col("MG"))
-    order = [F.col("_t")] + ([F.col(id_col)] if id_col else [])
-    staged = (
-        messages.withColumn("_t", t)
-        .withColumn(BUCKET_COL, time_bucket(t, bucket_seconds))
-        .repartition("Hex", BUCKET_COL)
-    )
-    inner = Window.partitionBy("Hex", BUCKET_COL).orderBy(*order)
-    running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = staged.withColumn("_lag_t", F.lag("_t").over(inner))
-    if id_col:
-        local = local.withColumn("_repeat", F.lag(id_col).over(inner) == F.col(id_col))
-    local = local.withColumn(
-        "_opens", F.when(F.col("_lag_t").isNull() | (F.col("_t") - F.col("_lag_t") >= gap), F.col("_t"))
-    ).withColumn("_local_start", F.max("_opens").over(running))
-    # Both the bucket summary and the join below read these rows. A reliable
-    # checkpoint in the shared folder computes them once and keeps their
-    # partitioning on (Hex, bucket) and their order, so neither needs a new shuffle.
-    local = checkpoint_in_place(local)
-
-    # One row per aircraft and bucket: its first and last time and last local start.
-    buckets = local.groupBy("Hex", BUCKET_COL).agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_opens").alias("_last_open")
-    )
-    across = Window.partitionBy("Hex").orderBy(BUCKET_COL)
-    before = Window.partitionBy("Hex").orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn(
-        "_continues",
-        F.coalesce(F.col("_first") - F.lag("_last").over(across) < gap, F.lit(False)),
-    )
-    # A bucket fixes the start of its last session unless it is one open session
-    # continued from before; starts only grow with time, so a running max carries them.
-    buckets = buckets.withColumn(
-        "_fixed",
-        F.when((F.col("_last_open") > F.col("_first")) | ~F.col("_continues"), F.col("_last_open")),
-    ).withColumn(
-        "_first_start",
-        F.when(F.col("_continues"), F.max("_fixed").over(before)).otherwise(F.col("_first")),
-    )
-    # The summary is shuffled to the rows' layout; the rows themselves stay put.
-    joined = local.join(buckets.select("Hex", BUCKET_COL, "_first", "_first_start"), on=["Hex", BUCKET_COL])
+    starts = merge_spans(time_spans(messages, gap_seconds), gap_seconds)
+    rows = messages.withColumn("_slice", slice_of(gap_seconds))
     if id_col:
-        joined = joined.where(~F.coalesce(F.col("_repeat"), F.lit(False)))
-    start = F.when(F.col("_local_start") > F.col("_first"), F.col("_local_start")).otherwise(
-        F.col("_first_start")
-    )
-    # The bucket column stays: grouping on it later reuses the rows' layout.
-    return joined.withColumn("session_start", F.timestamp_micros(start)).drop(
-        "_t", "_lag_t", "_repeat", "_opens", "_local_start", "_first", "_first_start"
-    )
+        before = F.lag(id_col).over(Window.partitionBy("Hex", "_slice").orderBy(id_col))
+        rows = rows.withColumn("_repeats", F.coalesce(before == F.col(id_col), F.lit(False))).where("not _repeats").drop("_repeats")
+    joined = rows.join(starts.select("Hex", "_slice", "session_start"), ["Hex", "_slice"])
+    return joined.select(*messages.columns, F.timestamp_micros("session_start").alias("session_start"))
 
 
-def flat_rows(sessioned: DataFrame, name_pattern: str = MICROS_TEXT) -> DataFrame:
-    """Flat fact rows: the session name, then the 22 message fields.
+def flat_rows(sessioned: DataFrame, name_pattern: str = MICROS_TEXT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat fact rows: the session name, then the 22 message fields and the columns to ``keep``.
 
     The name is the address, a space and the session start in UTC with six
     fraction digits; ``name_pattern`` picks another text form of the start.
     """
     name = session_name(F.col("Hex"), F.col("session_start"), name_pattern)
-    return sessioned.select(name.alias("SessionID"), *MESSAGE_FIELDS)
+    return sessioned.select(name.alias("SessionID"), *MESSAGE_FIELDS, *keep)
 
 
 def first_message_names(sessioned: DataFrame) -> DataFrame:
@@ -111,9 +81,9 @@ def first_message_names(sessioned: DataFrame) -> DataFrame:
     return flat_rows(sessioned, MILLIS_TEXT)
 
 
-def without_sessions(messages: DataFrame) -> DataFrame:
+def without_sessions(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat rows with an empty session name, for loads that skip session forming."""
-    return messages.select(F.lit("").alias("SessionID"), *MESSAGE_FIELDS)
+    return messages.select(F.lit("").alias("SessionID"), *MESSAGE_FIELDS, *keep)
 
 
 def summarize(sessioned: DataFrame) -> DataFrame:
@@ -142,7 +112,7 @@ def nest(sessioned: DataFrame, text_col: str = "message", bucket_seconds: int =
 
     Messages are ordered by generated time, logged time, then message text.
     The ordered list is built in two steps: each time bucket of a session
-    is sorted where it already lies, then the session's sorted pieces are
+    is sorted by itself, then the session's sorted pieces are
     concatenated in bucket order, so no single task sorts a whole long session.
     """
     child = F.struct(
@@ -158,12 +128,8 @@ def nest(sessioned: DataFrame, text_col: str = "message", bucket_seconds: int =
         F.col("AID").alias("_AID"),
         F.col("FID").alias("_FID"),
     )
-    if BUCKET_COL in sessioned.columns:
-        bucket = F.col(BUCKET_COL)
-    else:
-        bucket = time_bucket(F.unix_micros(F.col("MG")), bucket_seconds)
     pieces = (
-        sessioned.withColumn("_piece", bucket)
+        sessioned.withColumn("_piece", time_bucket(F.unix_micros(F.col("MG")), bucket_seconds))
         .groupBy("Hex", "session_start", "_piece")
         .agg(F.array_sort(F.collect_list(child)).alias("_sorted"))
     )
@@ -202,8 +168,10 @@ __all__ = [
     "session_gaps",
     "first_message_names",
     "flat_rows",
+    "merge_spans",
     "nest",
     "summarize",
+    "time_spans",
     "unnest",
     "without_sessions",
 ]

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from skytrail.functions.geo import line_text, point_text, previous_elements, segment_text
 from skytrail.functions.timetext import fact_datetime
-from skytrail.operators.sequence import previous_row, time_bucket
+from skytrail.operators.sequence import last_known, previous_row, time_bucket
 
 DAY = "2026-05-12"
 CEILING = 6500
 TOP_K = 100
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 300
 
 PATH_KEYS = ["SessionID", "icao24", "operator", "manufacturername", "model"]
 PATH_COLUMNS = ["icao24", "SessionID", "operator", "lowest", "manufacturername", "model", "flightpath", "path_length"]
@@ -90,11 +90,13 @@ def _ordered_points(df: DataFrame, keys: list[str], point: Column, time_micros:
     )
 
 
-def _path_points(positions: DataFrame, registry: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Every path with its ordered points still apart, for aircraft with a known operator only."""
+def _points_by_path(positions: DataFrame, keys: list[str], bucket_seconds: int) -> DataFrame:
     point = F.struct(F.col("DateTimeG"), F.col("lng"), F.col("lat"), F.col("Alt"))
-    micros = F.unix_micros(F.col("DateTimeG").cast("timestamp"))
-    paths = _ordered_points(positions, ["SessionID", "icao24"], point, micros, bucket_seconds)
+    return _ordered_points(positions, keys, point, F.unix_micros(F.col("DateTimeG").cast("timestamp")), bucket_seconds)
+
+
+def _identified(paths: DataFrame, registry: DataFrame) -> DataFrame:
+    """Paths with their point count ``_n`` for each registry identity with a known operator."""
     identities = known_operators(registry).groupBy("icao24", "operator", "manufacturername", "model").agg(
         F.count(F.lit(1)).alias("_copies")
     )
@@ -116,14 +118,20 @@ def _with_lines(paths: DataFrame) -> DataFrame:
 
 def session_paths(positions: DataFrame, registry: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every path of the positions: one row per session and registry identity."""
-    return _with_lines(_path_points(positions, registry, bucket_seconds))
+    return _with_lines(_identified(_points_by_path(positions, ["SessionID", "icao24"], bucket_seconds), registry))
 
 
 def longest_session_paths(
     positions: DataFrame, registry: DataFrame, k: int = TOP_K, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """The k paths with the most points; only their lines are written out."""
-    return _with_lines(top_paths(_path_points(positions, registry, bucket_seconds), k))
+    """The k paths with the most points. Points are only counted until the paths are chosen, then theirs are sorted."""
+    counted = positions.groupBy("SessionID", "icao24").agg(F.count(F.lit(1)).alias("_n"))
+    best = top_paths(_identified(counted, registry), k).select(*PATH_KEYS, "path_length")
+    # At most k rows.
+    chosen = F.broadcast(best.withColumnsRenamed({"SessionID": "_session", "icao24": "_aircraft"}))
+    own = F.col("SessionID").eqNullSafe(F.col("_session")) & (F.col("icao24") == F.col("_aircraft"))
+    points = positions.join(chosen, own).drop("_session", "_aircraft")
+    return top_paths(_with_lines(_points_by_path(points, [*PATH_KEYS, "path_length"], bucket_seconds)), k)
 
 
 def top_paths(paths: DataFrame, k: int = TOP_K, keys: list[str] = PATH_KEYS) -> DataFrame:
@@ -165,6 +173,23 @@ def low_segments(
     )
 
 
+#: Values that a transponder sends in turns, so that a position comes without most of them.
+CARRIED = ["Alt", "CS", "GS", "Trk", "VR", "Sq"]
+
+
+def completed_positions(session_rows: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Every position of flat session rows with the values last reported in its session.
+
+    Returns SessionID, Hex, MG, Lat, Lng and the ``CARRIED`` fields. Each of these is the row's own value or else the
+    session's latest one up to then, NULL if there is none; of several at that instant the greatest.
+    """
+    rows = session_rows.select(
+        "SessionID", "Hex", fact_datetime(F.col("DMG"), F.col("TMG")).cast("timestamp").alias("MG"), "Lat", "Lng", *CARRIED
+    )
+    filled = last_known(rows, ["SessionID"], F.col("MG"), CARRIED, bucket_seconds)
+    return filled.where(F.col("Lat").isNotNull() & F.col("Lng").isNotNull())
+
+
 def nested_for_day(nested: DataFrame, day: str | _dt.date = DAY) -> DataFrame:
     """Nested sessions that start on a day (UTC); prunes by ``window_date`` when present."""
     rows = nested

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrail.operators import messages, sessions, tracks
+from skytrail.operators import encounters, messages, sessions, tracks, traffic
+from skytrail.plans import repair
 from skytrail.plans import warehouse as wh
 from skytrail.runtime import fresh_dir, use_utc
 from skytrail.sources import feed, history, lookups, tables
@@ -180,3 +181,44 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the exported history: rows, exact repeats, unnamed rows, lower-case addresses."""
     return history.history_quality(spark.read.parquet(f"{data_dir}/flight_history.parquet"))
+
+
+def completed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed position with the altitude, callsign, speed, track, climb and squawk last reported in its session."""
+    return tracks.completed_positions(sessions.flat_rows(wh.ingested_sessions(spark, data_dir)))
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the pairs of aircraft that flew close to each other, for airspace safety review."""
+    return encounters.close_encounters(wh.flat_facts(spark, data_dir))
+
+
+def operator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and operator: aircraft, sessions, messages and kilometres flown."""
+    return traffic.operator_activity(wh.flat_facts(spark, data_dir), wh.registry(spark, data_dir))
+
+
+def unregistered_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft that the path reports leave out for want of a registry record with an operator, and why."""
+    return traffic.unregistered_aircraft(wh.flat_facts(spark, data_dir), wh.registry(spark, data_dir))
+
+
+def traffic_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions, aircraft and lowest altitude per hour and grid cell, for heat maps and receiver coverage."""
+    return traffic.traffic_density(wh.flat_facts(spark, data_dir))
+
+
+def late_session_repair(
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: float = wh.GAP_SECONDS,
+    delay_seconds: float = wh.DELAY_SECONDS,
+) -> DataFrame:
+    """Fold the feed's late messages into a flat table of its on-time sessions; returns the sessions that change."""
+    use_utc(spark)
+    root = fresh_dir(spark, "repair")
+    flat, _ = tables.declare_fact_tables(spark, f"repair_{root.rsplit('-', 1)[-1]}", root)
+    accepted = wh.accepted_feed(spark, data_dir)
+    on_time = sessions.assign_sessions(wh.on_time(accepted, gap_seconds, delay_seconds), gap_seconds)
+    tables.append_flat(spark, flat, sessions.flat_rows(on_time, keep=("msg_id",)))
+    return repair.fold_late_messages(spark, flat, wh.late(accepted, gap_seconds, delay_seconds), gap_seconds)

@@ -248,3 +248,90 @@ SELECT DMG AS day, sum(n) AS rows, sum(n - 1) AS repeated_rows,
   sum(CASE WHEN SessionID IS NULL OR SessionID = '' THEN n ELSE 0 END) AS unnamed,
   sum(CASE WHEN Hex <> upper(Hex) THEN n ELSE 0 END) AS lower_case_hex
 FROM copies GROUP BY DMG"""
+
+
+# Sessions of the on-time messages and of all messages, where their sizes differ.
+LATE_SESSION_REPAIR = f"""
+WITH before_repair AS (SELECT SessionID, Hex, count(*) AS n FROM ({FLAT_INGESTED_ROWS}) GROUP BY ALL),
+after_repair AS (SELECT SessionID, Hex, count(*) AS n FROM ({FLAT_SESSION_ROWS}) GROUP BY ALL)
+SELECT SessionID, Hex, coalesce(b.n, 0) AS messages_before, coalesce(a.n, 0) AS messages_after
+FROM before_repair b FULL JOIN after_repair a USING (SessionID, Hex) WHERE b.n IS DISTINCT FROM a.n"""
+
+
+def _latest(field: str) -> str:
+    return f"""coalesce({field}, (max(CASE WHEN {field} IS NOT NULL THEN {{'at': MG, 'v': {field}}} END)
+    OVER (PARTITION BY SessionID ORDER BY MG RANGE UNBOUNDED PRECEDING)).v) AS {field}"""
+
+
+_AT = "strptime(CAST(DMG AS VARCHAR) || ' ' || TMG, '%Y-%m-%d %H:%M:%S.%f')"
+
+COMPLETED_POSITIONS = f"""
+WITH session_rows AS (SELECT *, {_AT} AS MG FROM ({FLAT_INGESTED_ROWS})),
+completed AS (SELECT SessionID, Hex, MG, Lat, Lng, {", ".join(map(_latest, ["Alt", "CS", "GS", "Trk", "VR", "Sq"]))} FROM session_rows)
+SELECT * FROM completed WHERE Lat IS NOT NULL AND Lng IS NOT NULL"""
+
+
+def _km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
+    """Great-circle distance on a sphere of radius 6371 km."""
+    return f"""2 * 6371 * asin(least(1, sqrt(pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
+    + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2))))"""
+
+
+_PLACED = f"""placed AS (
+  SELECT *, {_AT} AS MG, lower(Hex) AS icao24 FROM facts
+  WHERE DMG IS NOT NULL AND TMG IS NOT NULL AND Lng IS NOT NULL AND Lat BETWEEN -90 AND 90)"""
+
+# Every position against every other within 5 seconds.
+CLOSE_ENCOUNTERS = f"""WITH {FACTS_CTE}, {_PLACED},
+pairs AS (
+  SELECT CAST(least(a.MG, b.MG) AS DATE) AS day, a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.MG AS at_a, b.MG AS at_b,
+    {_km("a.Lat", "a.Lng", "b.Lat", "b.Lng")} AS km
+  FROM placed a JOIN placed b ON b.MG BETWEEN a.MG - INTERVAL 5 SECOND AND a.MG + INTERVAL 5 SECOND
+  WHERE a.icao24 < b.icao24 AND abs(a.Alt - b.Alt) < 1000)
+SELECT day, icao24_a, icao24_b, count(*) AS encounters, min(least(at_a, at_b)) AS first_time,
+  max(greatest(at_a, at_b)) AS last_time, min(km) AS closest_km
+FROM pairs WHERE km < 9.26 GROUP BY day, icao24_a, icao24_b"""
+
+OPERATOR_ACTIVITY = f"""WITH {FACTS_CTE}, {_PLACED}, {REGISTRY_FOUR_CTE},
+operators AS (SELECT DISTINCT icao24, operator FROM registry WHERE operator <> ''),
+linked AS (
+  SELECT icao24, DMG, Lat, Lng, lag(Lat) OVER w AS lat_before, lag(Lng) OVER w AS lng_before
+  FROM placed WHERE SessionID <> '' WINDOW w AS (PARTITION BY icao24, SessionID ORDER BY DMG, TMG, Lng, Lat)),
+flown AS (
+  SELECT DMG, operator, sum({_km("lat_before", "lng_before", "Lat", "Lng")}) AS km
+  FROM linked JOIN operators USING (icao24) GROUP BY ALL),
+counted AS (
+  SELECT DMG, operator, count(DISTINCT lower(Hex)) AS aircraft, count(DISTINCT nullif(SessionID, '')) AS sessions, count(*) AS messages
+  FROM facts JOIN operators ON icao24 = lower(Hex) WHERE DMG IS NOT NULL GROUP BY ALL)
+SELECT DMG AS day, operator, aircraft, sessions, messages, coalesce(km, 0) AS flown_km
+FROM counted LEFT JOIN flown USING (DMG, operator)"""
+
+UNREGISTERED_AIRCRAFT = f"""WITH {FACTS_CTE}, {REGISTRY_FOUR_CTE},
+seen AS (
+  SELECT lower(Hex) AS icao24, count(*) AS messages, count(*) FILTER (WHERE Lat IS NOT NULL AND Lng IS NOT NULL) AS positions,
+    min(DMG) AS first_day, max(DMG) AS last_day
+  FROM facts WHERE Hex IS NOT NULL GROUP BY ALL)
+SELECT icao24, CASE WHEN icao24 IN (SELECT icao24 FROM registry WHERE icao24 IS NOT NULL) THEN 'no operator'
+    WHEN icao24 IN (SELECT lower(icao24) FROM registry WHERE icao24 IS NOT NULL) THEN 'key case' ELSE 'no record' END AS reason,
+  messages, positions, first_day, last_day
+FROM seen WHERE icao24 NOT IN (SELECT icao24 FROM registry WHERE operator <> '' AND icao24 IS NOT NULL)"""
+
+TRAFFIC_DENSITY = f"""WITH {FACTS_CTE}, {_PLACED}
+SELECT date_trunc('hour', MG) AS hour, floor(Lat / 0.25) * 0.25 AS south,
+  floor((CASE WHEN Lng >= -180 AND Lng < 180 THEN Lng ELSE ((Lng + 180) % 360 + 360) % 360 - 180 END) / 0.25) * 0.25 AS west,
+  count(*) AS positions, count(DISTINCT icao24) AS aircraft, min(Alt) AS lowest
+FROM placed GROUP BY ALL"""
+
+
+def _newest(field: str) -> str:
+    return f"(max(CASE WHEN {field} IS NOT NULL THEN {{'at': MG, 'id': msg_id, 'v': {field}}} END)).v AS {field}"
+
+
+# Messages dated more than a minute after their publish time are ignored.
+LIVE_AIRCRAFT_BOARD = f"""WITH {CLASSIFIED_CTE},
+positioned AS (SELECT *, CASE WHEN Lat IS NOT NULL AND Lng IS NOT NULL THEN {{'MG': MG, 'Lat': Lat, 'Lng': Lng}} END AS position FROM accepted
+  WHERE epoch_us(MG) - epoch_us(publish_time) <= 60000000),
+latest AS (
+  SELECT Hex, max(MG) AS last_seen, {", ".join(map(_newest, ["CS", "Alt", "GS", "Trk", "Sq", "position"]))}
+  FROM positioned GROUP BY Hex)
+SELECT Hex, last_seen, CS, Alt, GS, Trk, Sq, position.MG AS position_time, position.Lat AS Lat, position.Lng AS Lng FROM latest"""

@@ -59,7 +59,7 @@ def warehouse(spark: SparkSession, data_dir: str) -> dict[str, str]:
     database = f"flights_{uuid.uuid4().hex[:10]}"
     flat, nested = declare_fact_tables(spark, database, root)
     sessioned = ingested_sessions(spark, data_dir)
-    append_flat(spark, flat, sessions.flat_rows(sessioned))
+    append_flat(spark, flat, sessions.flat_rows(sessioned, keep=("msg_id",)))
     append_nested(spark, nested, sessions.nest(sessioned))
     append_flat(spark, flat, history.cast_history(spark.read.parquet(f"{data_dir}/flight_history.parquet")))
     registry_path = f"{root}/registry"

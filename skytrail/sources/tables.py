@@ -1,67 +1,70 @@
 """The flat and nested fact tables.
 
-Both are Parquet tables in the session catalog, partitioned by day (``DMG``
-for flat rows, ``window_date`` - the UTC day of ``window_start`` - for
-nested rows) and clustered on the aircraft address: writers range-partition
-and sort each day's rows on ``Hex`` so Parquet min/max statistics skip
-files on address filters. Readers go through the catalog, so a filter on
-the day column prunes partitions.
-
-Appends are single Spark jobs: a failed job commits nothing. A day is
-reclustered by writing its rows, sorted, to a new folder and then pointing
-the catalog partition at it in one metadata step, so readers see either the
-old or the new files of that day, never a mix or a gap.
+Each fact table is a view over a stored Parquet table, ``<name>_batches``, which is partitioned by the
+batch that wrote the rows and by day (``DMG`` for flat rows, ``window_date`` - the UTC day of
+``window_start`` - for nested rows). Writers range-partition and sort each day's rows on ``Hex``, so Parquet
+min/max statistics skip files on address filters, and a filter on the day prunes partitions.
+
+* An append overwrites its own batch only, so repeating it under the same name writes its rows once.
+* To replace partitions, the new rows are first written as a batch that the view leaves out. One
+  change of the view then shows them and hides what they replace, so readers see the old rows or the new
+  ones. Batches that arrive in between are in neither list and stay.
+
+Replaced partitions leave the catalog, but their files stay for readers that still use them. Flat rows
+from the message feed keep their queue id in the stored column ``msg_id``, which the view does not show.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from skytrail.runtime import hadoop_path
 from skytrail.schemas import FLAT_COLUMNS, FLAT_SCHEMA, NESTED_SCHEMA
 
 FLAT_TABLE = "transponder"
 NESTED_TABLE = "transponder_v2"
 LABEL = "flightdata"
 
+_MESSAGE_ID = StructField("msg_id", LongType(), True, {"comment": "Queue id of a message from the feed"})
+_WINDOW_DATE = StructField("window_date", DateType(), True, {"comment": "UTC day of window_start"})
+_BATCH = StructField("batch", StringType(), True, {"comment": "Name of the append that wrote the row"})
 
-def _ddl_columns(schema: StructType) -> str:
-    parts = []
-    for f in schema.fields:
+
+def stored_name(table: str) -> str:
+    """The stored table behind a fact table."""
+    return f"{table}_batches"
+
+
+def _declare(spark: SparkSession, table: str, path: str, stored: StructType, shown: list[str], day: str, about: str) -> None:
+    columns = []
+    for f in stored.fields:
         comment = (f.metadata or {}).get("comment", "").replace("'", "\\'")
-        parts.append(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{comment}'")
-    return ",\n  ".join(parts)
+        columns.append(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{comment}'")
+    properties = f"TBLPROPERTIES ('label' = '{LABEL}', 'clustering' = 'Hex')"
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {stored_name(table)} ({", ".join(columns)}) USING parquet
+PARTITIONED BY (batch, {day}) LOCATION '{path}' COMMENT '{about}, by batch' {properties}"""
+    )
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {table} COMMENT '{about}' {properties} AS SELECT {', '.join(shown)} FROM {stored_name(table)}"
+    )
 
 
 def declare_flat(spark: SparkSession, table: str, path: str) -> None:
     """Create the flat fact table at ``path`` if it does not exist."""
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table} (
-  {_ddl_columns(FLAT_SCHEMA)}
-) USING parquet
-PARTITIONED BY (DMG)
-LOCATION '{path}'
-COMMENT 'Transponder messages, one row per message, named by session'
-TBLPROPERTIES ('label' = '{LABEL}', 'clustering' = 'Hex')"""
-    )
+    stored = StructType([*FLAT_SCHEMA.fields, _MESSAGE_ID, _BATCH])
+    _declare(spark, table, path, stored, FLAT_COLUMNS, "DMG", "Transponder messages, one row per message, named by session")
 
 
 def declare_nested(spark: SparkSession, table: str, path: str) -> None:
     """Create the nested fact table at ``path`` if it does not exist."""
-    day = StructField("window_date", DateType(), True, {"comment": "UTC day of window_start"})
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {table} (
-  {_ddl_columns(StructType([*NESTED_SCHEMA.fields, day]))}
-) USING parquet
-PARTITIONED BY (window_date)
-LOCATION '{path}'
-COMMENT 'Transponder sessions, one row per session with its messages nested'
-TBLPROPERTIES ('label' = '{LABEL}', 'clustering' = 'Hex')"""
-    )
+    stored = StructType([*NESTED_SCHEMA.fields, _WINDOW_DATE, _BATCH])
+    shown = [*NESTED_SCHEMA.fieldNames(), "window_date"]
+    _declare(spark, table, path, stored, shown, "window_date", "Transponder sessions, one row per session with its messages nested")
 
 
 def declare_fact_tables(spark: SparkSession, database: str, root: str) -> tuple[str, str]:
@@ -76,65 +79,89 @@ def declare_fact_tables(spark: SparkSession, database: str, root: str) -> tuple[
     return flat, nested
 
 
-def _clustered(rows: DataFrame, day_col: str, order: list[str]) -> DataFrame:
+def new_batch(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _write(spark: SparkSession, table: str, rows: DataFrame, batch: str | None, day: str, order: list[str], is_new: bool = False) -> None:
+    names = [c for c in spark.table(stored_name(table)).columns if c != "batch"]
     # Range bounds on (day, Hex, time) keep each file's addresses contiguous while a
     # hot aircraft can still spread over several files.
-    return rows.repartitionByRange(day_col, *order).sortWithinPartitions(day_col, *order)
+    clustered = rows.select(*names).repartitionByRange(day, *order).sortWithinPartitions(day, *order)
+    # A new batch has nothing to overwrite, and its rows may come from this table.
+    insert = "INTO" if is_new or batch is None else "OVERWRITE"
+    batch = batch or new_batch("append")
+    spark.sql(f"INSERT {insert} TABLE {stored_name(table)} PARTITION (batch = '{batch}', {day}) SELECT * FROM {{rows}}", rows=clustered)
 
 
-def flat_layout(rows: DataFrame) -> DataFrame:
-    """Flat rows in the column order and clustering of the flat table."""
-    ordered = [c for c in FLAT_COLUMNS if c != "DMG"] + ["DMG"]
-    return _clustered(rows.select(*ordered), "DMG", ["Hex", "TMG"])
+def append_flat(spark: SparkSession, table: str, rows: DataFrame, batch: str | None = None, is_new: bool = False) -> None:
+    """Append flat rows (the 23 fact columns, and ``msg_id`` if they have one), clustered on Hex.
 
+    A repeated append under the same ``batch`` name replaces the rows of the first, unless the caller knows that
+    the batch ``is_new``. Names consist of ASCII letters, digits and hyphens.
+    """
+    if "msg_id" not in rows.columns:
+        rows = rows.withColumn("msg_id", F.lit(None).cast("long"))
+    _write(spark, table, rows, batch, "DMG", ["Hex", "TMG"], is_new)
 
-def nested_layout(rows: DataFrame) -> DataFrame:
-    """Nested rows with their day, in the column order and clustering of the nested table."""
-    with_day = rows.select(*NESTED_SCHEMA.fieldNames(), F.to_date("window_start").alias("window_date"))
-    return _clustered(with_day, "window_date", ["Hex", "window_start"])
 
+def append_nested(spark: SparkSession, table: str, rows: DataFrame, batch: str | None = None) -> None:
+    """Append nested session rows by day of window_start, clustered on Hex; ``batch`` as for flat rows."""
+    rows = rows.withColumn("window_date", F.to_date("window_start"))
+    _write(spark, table, rows, batch, "window_date", ["Hex", "window_start"])
 
-def append_flat(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append flat rows (the 23 fact columns) to the flat table, clustered on Hex."""
-    flat_layout(rows).write.insertInto(table)
 
+def _hidden(spark: SparkSession, table: str) -> list[str]:
+    """What the view leaves out: names of batches, and partitions as ``day/batch``."""
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'View Text'").first().data_type
+    listed = re.search(r"batch NOT IN \(([^)]*)\)", text)
+    return re.findall(r"'([^']+)'", listed[1]) if listed else []
 
-def append_nested(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append nested session rows to the nested table, by day of window_start, clustered on Hex."""
-    nested_layout(rows).write.insertInto(table)
 
+def partition_name(day: str) -> Column:
+    """``day/batch`` of a stored row; the day may be missing."""
+    return F.concat(F.coalesce(F.col(day).cast("string"), F.lit("")), F.lit("/"), "batch")
 
-def stage(spark: SparkSession, table: str, rows: DataFrame, path: str) -> None:
-    """Write rows in the layout of ``table`` to ``path``, where no reader of the table sees them.
 
-    Every row needs a day.
-    """
-    schema = spark.table(table).schema
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-    typed.write.partitionBy(schema.names[-1]).parquet(path)
+def _hide(spark: SparkSession, table: str, hidden: list[str]) -> None:
+    """Changes in one step what the view leaves out."""
+    stored = stored_name(table)
+    day = spark.table(stored).columns[-1]
+    where = ""
+    if hidden:
+        listed = ", ".join(f"'{name}'" for name in sorted(hidden))
+        where = f" WHERE batch NOT IN ({listed}) AND concat(coalesce(CAST({day} AS STRING), ''), '/', batch) NOT IN ({listed})"
+    spark.sql(f"ALTER VIEW {table} AS SELECT {', '.join(spark.table(table).columns)} FROM {stored}{where}")
 
 
-def publish(spark: SparkSession, table: str, path: str) -> None:
-    """Move the files staged at ``path`` into the table.
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that the fact table shows, with their stored columns ``batch`` and, if flat, ``msg_id``."""
+    spark.catalog.refreshTable(stored_name(table))
+    rows, hidden = spark.table(stored_name(table)), _hidden(spark, table)
+    if not hidden:
+        return rows
+    return rows.where(~F.col("batch").isin(hidden) & ~partition_name(rows.columns[-1]).isin(hidden))
 
-    It may be repeated after a failure: files that were moved before are no longer at ``path``.
+
+def replace_flat(spark: SparkSession, table: str, partitions: list[str], rows: DataFrame) -> None:
+    """Replace partitions of the flat table, named ``day/batch``, by ``rows`` in one step for readers.
+
+    Stopped before that step it changes nothing that readers see, so it can be started again. One
+    replacement may run on a table at a time; appends may go on meanwhile.
     """
-    fs, staged = hadoop_path(spark, path)
-    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    for day in (status.getPath() for status in fs.listStatus(staged) if status.isDirectory()):
-        column, value = day.getName().split("=")
-        spec = f"{column} = DATE'{value}'"
-        # Adding a partition that exists would point it back at its first folder.
-        if day.getName() not in known:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
-        files = [status.getPath() for status in fs.listStatus(day)]
-        if not files:
-            continue
-        folder = _location(spark, table, spec)
-        fs.mkdirs(hadoop_path(spark, folder)[1])
-        for file in files:
-            if not fs.rename(file, hadoop_path(spark, f"{folder}/{file.getName()}")[1]):
-                raise OSError(f"cannot move {file} to {folder}")
+    batch = new_batch("replaced")
+    # Partitions that were replaced earlier have left the catalog and need no hiding.
+    listed = [r.partition.split("/") for r in spark.sql(f"SHOW PARTITIONS {stored_name(table)}").collect()]
+    days = ((day.removeprefix("DMG=").replace("__HIVE_DEFAULT_PARTITION__", ""), old.removeprefix("batch=")) for old, day in listed)
+    present = {f"{day}/{old}" for day, old in days}
+    hidden = [name for name in _hidden(spark, table) if name in present or "/" not in name]
+    _hide(spark, table, [*hidden, batch])
+    append_flat(spark, table, rows, batch, is_new=True)
+    _hide(spark, table, [*hidden, *partitions])
+    for name in partitions:
+        day, _, old = name.rpartition("/")
+        spec = f"DMG = DATE'{day}'" if day else "DMG = NULL"
+        spark.sql(f"ALTER TABLE {stored_name(table)} DROP IF EXISTS PARTITION (batch = '{old}', {spec})")
 
 
 def read_flat(spark: SparkSession, table: str) -> DataFrame:
@@ -143,48 +170,24 @@ def read_flat(spark: SparkSession, table: str) -> DataFrame:
     The table is refreshed first: streams append from their own session, so a
     file listing cached here may be out of date.
     """
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*FLAT_COLUMNS)
+    spark.catalog.refreshTable(stored_name(table))
+    return spark.table(table)
 
 
 def read_nested(spark: SparkSession, table: str) -> DataFrame:
     """The nested session rows, with their ``window_date`` partition column."""
-    spark.catalog.refreshTable(table)
+    spark.catalog.refreshTable(stored_name(table))
     return spark.table(table)
 
 
-def _location(spark: SparkSession, table: str, partition: str | None = None) -> str:
-    target = f"{table} PARTITION ({partition})" if partition else table
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
 def recluster_day(spark: SparkSession, table: str, day: str) -> DataFrame:
-    """Rewrite one day of the flat table sorted on Hex and switch to it in one catalog step.
+    """Rewrite one day of the flat table sorted on Hex, in one batch, and return the day's rows.
 
-    The new files go to a fresh folder; the previous files stay where they
-    are, no longer referenced by the table. If rows are appended to the day
-    while it is copied, it is copied again before the switch. Returns the
-    day's rows.
+    Readers see the day as it was or as it is now. Rows that other jobs append meanwhile stay.
     """
-    spec = f"DMG = DATE'{day}'"
-    # Adding a partition that exists would point it back at its first folder.
-    if spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").isEmpty():
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
-    copied = None
-    while copied != (files := _day_files(spark, table, day)):
-        copied = files
-        target = f"{_location(spark, table)}/_reclustered/DMG={day}/{uuid.uuid4().hex}"
-        rows = _day_rows(spark, table, day).drop("DMG")
-        rows.repartitionByRange("Hex", "TMG").sortWithinPartitions("Hex", "TMG").write.parquet(target)
-    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{target}'")
-    return _day_rows(spark, table, day).select(*FLAT_COLUMNS)
-
-
-def _day_rows(spark: SparkSession, table: str, day: str) -> DataFrame:
-    spark.catalog.refreshTable(table)
-    return spark.table(table).where(F.col("DMG") == F.lit(day).cast("date"))
-
-
-def _day_files(spark: SparkSession, table: str, day: str) -> list[str]:
-    return sorted(_day_rows(spark, table, day).inputFiles())
+    rows = read_stored(spark, table).where(F.col("DMG") == F.lit(day).cast("date"))
+    batches = [r.batch for r in rows.select("batch").distinct().collect()]
+    if batches:
+        # Batches that arrive from here on are not copied, so they must not be read either.
+        replace_flat(spark, table, [f"{day}/{b}" for b in batches], rows.where(F.col("batch").isin(batches)))
+    return read_flat(spark, table).where(F.col("DMG") == F.lit(day).cast("date"))

@@ -20,7 +20,7 @@ def test_reports_prune_to_the_day_partition(spark):
         assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_low_segments_read_the_day_once(spark):
+def test_low_segments_read_one_day_without_a_checkpoint(spark):
     from pyspark.sql import functions as F
 
     from skytrail.operators import tracks
@@ -31,23 +31,36 @@ def test_low_segments_read_the_day_once(spark):
     text = tracks.day_rows(facts, "2026-05-12")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(DMG" in text
     plan = plan_of(jobs.low_altitude_segments(spark, folder))
-    assert "Scan ExistingRDD" in plan and "FileScan" not in plan
+    assert "Scan ExistingRDD" not in plan and plan.count("FileScan") == plan.count("PartitionFilters: [isnotnull(DMG")
 
 
 def test_scan_reads_only_needed_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     text = plan_of(jobs.top_flight_paths(spark, folder))
-    scan = [line for line in text.splitlines() if "transponder[" in line][0]
+    scan = [line for line in text.splitlines() if "transponder_batches[" in line][0]
     assert "CS" not in scan.split("ReadSchema")[-1] and "FID" not in scan.split("ReadSchema")[-1]
 
 
 def test_sessions_shuffle_messages_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    text = plan_of(jobs.flat_sessions_replay(spark, folder))
-    # After the checkpoint the rows are only read; summaries move, rows do not.
-    assert "Scan ExistingRDD" in text
-    assert text.count("FileScan parquet") == 0
-    assert "Python" not in text
+    text = plan_of(jobs.flat_sessions_replay(spark, folder)).split("== Initial Plan ==")[0]
+    # Time spans are found among the few columns that tell them; only one shuffle carries whole messages.
+    assert "Scan ExistingRDD" not in text and "Python" not in text
+    assert sum("Squawk" in line or "Sq#" in line for line in text.splitlines() if "Exchange hashpartitioning" in line) <= 1
+
+
+def test_summaries_shuffle_no_message_text(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = jobs.session_summary(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    above = [line for line in plan.split("inline(")[0].splitlines() if "Generate" not in line]
+    assert "Join" in "".join(above) and not any("VR#" in line or "GS#" in line for line in above)
+
+
+def test_top_paths_sort_only_chosen_points(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    plan = jobs.top_flight_paths(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    # The points are collected above the join with the chosen paths, which counts only.
+    assert plan.index("collect_list") < plan.index("GlobalLimit 100", plan.index("collect_list"))
 
 
 def test_nested_paths_need_no_shuffle_of_children(spark):

@@ -30,6 +30,12 @@ CASES = {
     "traffic_by_day": R.TRAFFIC_BY_DAY,
     "session_gaps": R.SESSION_GAPS,
     "history_quality": R.HISTORY_QUALITY,
+    "late_session_repair": R.LATE_SESSION_REPAIR,
+    "completed_positions": R.COMPLETED_POSITIONS,
+    "close_encounters": R.CLOSE_ENCOUNTERS,
+    "operator_activity": R.OPERATOR_ACTIVITY,
+    "unregistered_aircraft": R.UNREGISTERED_AIRCRAFT,
+    "traffic_density_map": R.TRAFFIC_DENSITY,
 }
 
 

@@ -69,10 +69,10 @@ def test_redeliveries_counted_once(spark):
     assert sorted(r.msg_id for r in rows) == [0, 1, 2]
 
 
-def brute_force(df):
+def brute_force(df, gap_seconds):
     w = Window.partitionBy("Hex").orderBy("MG")
     gap = F.unix_micros("MG") - F.unix_micros(F.lag("MG").over(w))
-    opens = df.withColumn("_o", F.when(gap.isNull() | (gap >= 60_000_000), F.col("MG")))
+    opens = df.withColumn("_o", F.when(gap.isNull() | (gap >= int(gap_seconds * 1_000_000)), F.col("MG")))
     return opens.withColumn("session_start", F.max("_o").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
@@ -83,9 +83,9 @@ def brute_force(df):
         min_size=1,
         max_size=60,
     ),
-    st.sampled_from([60, 600, 3600]),
+    st.sampled_from([60, 45.5, 600]),
 )
-def test_matches_brute_force(spark, events, bucket):
+def test_matches_brute_force(spark, events, gap):
     # Made-up messages at random times; times are often exactly 60 s apart.
     base = dt.datetime(2026, 5, 11, 23, 0, 0)
     lines = []
@@ -97,8 +97,8 @@ def test_matches_brute_force(spark, events, bucket):
         lines.append(f"MSG,3,1,1,{hexa},1,{d},{tm},{d},{tm},,100,,,1.0,2.0,,,0,0,0,0")
     random.Random(len(lines)).shuffle(lines)
     msgs = example_messages(spark, lines)
-    got = sessions.assign_sessions(msgs, bucket_seconds=bucket).select("msg_id", "session_start")
-    want = brute_force(msgs).select("msg_id", "session_start")
+    got = sessions.assign_sessions(msgs, gap).select("msg_id", "session_start")
+    want = brute_force(msgs, gap).select("msg_id", "session_start")
     assert sorted(got.collect()) == sorted(want.collect())
 
 

@@ -1,6 +1,7 @@
 """Ingest streams over small feeds written file by file."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -9,7 +10,6 @@ from skytrail.operators import messages, sessions
 from skytrail.schemas import FEED_SCHEMA
 from skytrail.sources import tables
 from skytrail.streaming import ingest
-from skytrail.streaming.commits import WriteOnce
 
 T0 = dt.datetime(2026, 5, 12, 10, 0, 0)
 
@@ -28,7 +28,7 @@ def write_file(spark, folder, rows):
 
 def new_job(spark, tmp_path, **kw):
     # A short tolerance, so that few seconds of input close a session.
-    kw.setdefault("tolerance", "10 seconds")
+    kw.setdefault("tolerance_seconds", 10)
     db = f"s_{uuid.uuid4().hex[:8]}"
     flat, nested = tables.declare_fact_tables(spark, db, str(tmp_path / "wh"))
     job = ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), flat_table=flat,
@@ -46,13 +46,13 @@ def test_late_reject_redelivery_and_bridging(spark, tmp_path):
     write_file(spark, folder, [(1, 0.2, line("A00001", 0)), (2, 100.2, line("A00001", 100)), (3, 101, b"\xff junk")])
     write_file(spark, folder, [(4, 110, line("A00001", 50)), (2, 100.2, line("A00001", 100)),
                                (5, 400, line("B00002", 150))])
-    ingest.replay(job, ["sessions", "quarantine"])
+    ingest.replay(job)
     rows = session_ids(spark, flat)
     assert rows == [("A00001 2026-05-12 10:00:00.000000", t) for t in
                     ["10:00:00.000000", "10:00:50.000000", "10:01:40.000000"]]
     nested_rows = tables.read_nested(spark, nested).collect()
     assert [len(r.transponder) for r in nested_rows] == [3]
-    side = {(r.msg_id, r.kind) for r in spark.read.parquet(job.quarantine_path).collect()}
+    side = {(r.msg_id, r.kind) for r in job.set_aside().collect()}
     assert side == {(3, "reject"), (5, "late")}
 
 
@@ -75,49 +75,70 @@ def test_restart_loses_and_repeats_nothing(spark, tmp_path):
 
 
 def test_retried_batch_writes_once(spark, tmp_path, monkeypatch):
-    flat, nested = tables.declare_fact_tables(spark, f"s_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
-    feed = [(k, T0, line(f"A0000{k}", 86400 * (k % 2))) for k in range(1, 5)]
-    typed = messages.classify(spark.createDataFrame(feed, "msg_id long, session_start timestamp, line string"), payload="line")
-
-    def outputs(batch):
-        return {flat: tables.flat_layout(sessions.flat_rows(batch)), nested: tables.nested_layout(sessions.nest(batch))}
-
-    sink = WriteOnce(str(tmp_path / "log"), outputs)
-    stage, publish = tables.stage, tables.publish
-
-    def fail_on(table, step):
-        def run(spark, name, *rest):
-            if name == table:
-                raise RuntimeError("lost")
-            step(spark, name, *rest)
-        return run
+    job, flat, nested = new_job(spark, tmp_path)
+    job.prepare()
+    rows = [(k, T0 + dt.timedelta(seconds=k), bytearray(line(f"A0000{k % 3}", k).encode())) for k in range(1, 9)]
+    first, second = (spark.createDataFrame(part, FEED_SCHEMA) for part in (rows, [(9, T0 + dt.timedelta(hours=1), bytearray(b"junk"))]))
 
     def counts():
         return tables.read_flat(spark, flat).count(), tables.read_nested(spark, nested).count()
 
-    # The first try stops after writing the flat rows, the second with one of the tables filled.
-    monkeypatch.setattr(tables, "stage", fail_on(nested, stage))
-    with pytest.raises(RuntimeError):
-        sink(typed, 0)
+    job._take(first, 0)
+    job._take(first, 0)
     assert counts() == (0, 0)
-    monkeypatch.setattr(tables, "stage", stage)
-    monkeypatch.setattr(tables, "publish", fail_on(nested, publish))
-    with pytest.raises(RuntimeError):
-        sink(typed, 0)
-    monkeypatch.setattr(tables, "publish", publish)
+    # The first try stops with one of the tables filled.
+    append = tables.append_nested
+    monkeypatch.setattr(tables, "append_nested", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job._take(second, 1)
+    monkeypatch.setattr(tables, "append_nested", append)
     for _ in range(2):
-        sink(typed, 0)
-        assert counts() == (4, 4)
-    # Rows also reach a day whose files were moved by reclustering.
-    tables.recluster_day(spark, flat, "2026-05-12")
-    sink(typed, 1)
-    assert counts() == (8, 8)
+        job._take(second, 1)
+        assert counts() == (8, 3)
+    assert [r.msg_id for r in job.set_aside().collect()] == [9]
+
+
+def test_feed_far_out_of_order_in_many_batches(spark, tmp_path):
+    rng = random.Random(6)
+    # Made-up messages of a few aircraft within three hours, each published at once or somewhat late.
+    rows = []
+    for i in range(400):
+        at = rng.randrange(0, 3 * 3600)
+        rows.append((i, at + rng.choice([0.2, 30, 170, 190]), line(f"A0000{rng.randrange(4)}", at)))
+    rows.append((400, 50, "junk"))
+    # Read up to an hour out of publish order, some of them twice.
+    rows.sort(key=lambda r: r[1] + rng.randrange(0, 3600))
+    rows += rng.sample(rows, 40)
+    for k in range(6):
+        write_file(spark, str(tmp_path / "in"), rows[k * 80 : (k + 1) * 80])
+    job, flat, nested = new_job(spark, tmp_path, tolerance_seconds=3700)
+    ingest.replay(job)
+    one_batch, flat_once, nested_once = new_job(spark, tmp_path / "once")
+    one_batch.input_dir, one_batch.files_per_batch = job.input_dir, None
+    ingest.replay(one_batch)
+    assert sorted(tables.read_flat(spark, flat).collect()) == sorted(tables.read_flat(spark, flat_once).collect())
+    assert sorted(tables.read_nested(spark, nested).collect(), key=str) == sorted(tables.read_nested(spark, nested_once).collect(), key=str)
+    assert tables.read_stored(spark, flat).select("batch").distinct().count() > 2
+
+    # With a short tolerance some messages come after their session was written; none is lost.
+    hasty, flat_hasty, _ = new_job(spark, tmp_path / "hasty", tolerance_seconds=600)
+    hasty.input_dir = job.input_dir
+    ingest.replay(hasty)
+    aside = hasty.set_aside().collect()
+    stored = [r.msg_id for r in tables.read_stored(spark, flat_hasty).collect()]
+    assert sorted(stored + [r.msg_id for r in aside]) == list(range(401))
+    assert {r.kind for r in aside} == {"reject", "late", "overdue"}
+
+    passed, flat_passed, _ = new_job(spark, tmp_path / "passed")
+    passed.input_dir = job.input_dir
+    ingest.replay(passed, passthrough=True)
+    assert sorted(r.msg_id for r in tables.read_stored(spark, flat_passed).collect()) == list(range(400))
 
 
 def test_missing_tables_are_created(spark, tmp_path):
     flat, nested = (f"{kind}_{uuid.uuid4().hex[:8]}" for kind in ("flat", "nested"))
     write_file(spark, str(tmp_path / "in"), [(1, 1, line("A00001", 0))])
-    ingest.replay(ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), flat_table=flat, nested_table=nested), ["sessions"])
+    ingest.replay(ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), flat_table=flat, nested_table=nested))
     assert tables.read_flat(spark, flat).count() == tables.read_nested(spark, nested).count() == 1
 
 
@@ -125,7 +146,7 @@ def test_passthrough_keeps_late_messages(spark, tmp_path):
     job, flat, _ = new_job(spark, tmp_path)
     folder = str(tmp_path / "in")
     write_file(spark, folder, [(1, 1, line("E00005", 0)), (2, 900, line("E00005", 10)), (2, 900, line("E00005", 10))])
-    ingest.replay(job, ["passthrough"])
+    ingest.replay(job, passthrough=True)
     rows = tables.read_flat(spark, flat).collect()
     assert sorted(r.TMG for r in rows) == ["10:00:00.000000", "10:00:10.000000"]
     assert {r.SessionID for r in rows} == {""}
@@ -172,7 +193,7 @@ def test_end_of_input_closes_far_future_sessions(spark, tmp_path):
     # A made-up receiver clock set to the last evening of year 9999.
     future = "MSG,3,1,1,F00006,1,9999/12/31,23:59:00.000,9999/12/31,23:59:00.000,,100,,,45.00000,7.00000,,,0,0,0,0"
     write_file(spark, folder, [(1, 1, line("E00005", 0)), (2, 2, future)])
-    ingest.replay(job, ["sessions"])
+    ingest.replay(job)
     names = sorted(r[0] for r in session_ids(spark, flat))
     assert names == ["E00005 2026-05-12 10:00:00.000000", "F00006 9999-12-31 23:59:00.000000"]
 
@@ -180,11 +201,10 @@ def test_end_of_input_closes_far_future_sessions(spark, tmp_path):
 def test_local_runs_print_nested_records(spark, tmp_path, capfd):
     db = f"s_{uuid.uuid4().hex[:8]}"
     flat, nested = tables.declare_fact_tables(spark, db, str(tmp_path / "wh"))
-    job = ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), nested_table=nested,
-                           print_records=True)
+    job = ingest.IngestJob(spark, str(tmp_path / "in"), str(tmp_path / "work"), nested_table=nested)
     write_file(spark, str(tmp_path / "in"), [(1, 1, line("A00007", 0)), (2, 5, line("A00007", 5))])
-    ingest.replay(job, ["sessions"])
-    out = capfd.readouterr().out
+    ingest.replay(job)
+    out = capfd.readouterr().err
     assert [len(r.transponder) for r in tables.read_nested(spark, nested).collect()] == [2]
     assert "A00007" in out, out
 
@@ -195,5 +215,5 @@ def test_folder_feed_out_of_publish_order(spark, tmp_path):
     write_file(spark, str(tmp_path / "sbs_feed.parquet"), [(3, 301, line("C00003", 300)), (4, 60, line("D00004", 59))])
     flat, _ = tables.declare_fact_tables(spark, f"s_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
     job = ingest.IngestJob(spark, f"{tmp_path}/sbs_feed.parquet*", str(tmp_path / "work"), flat_table=flat, files_per_batch=1)
-    ingest.replay(job, ["sessions"])
+    ingest.replay(job)
     assert sorted(r.Hex for r in tables.read_flat(spark, flat).collect()) == ["A00001", "B00002", "C00003", "D00004"]

@@ -31,10 +31,9 @@ def test_declare_append_recluster(spark, tmp_path):
     after = tables.recluster_day(spark, flat, "2020-12-02")
     assert sorted(after.collect()) == before
     assert sorted(tables.read_flat(spark, flat).where(F.col("DMG") != "2020-12-02").collect()) == other_before
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {flat} PARTITION (DMG = DATE'2020-12-02')").where(
-        "col_name = 'Location'").first().data_type
-    assert "_reclustered" in location
-    files = spark.read.parquet(location).select("Hex", F.spark_partition_id().alias("p")).collect()
+    stored = tables.read_stored(spark, flat).where("DMG = DATE'2020-12-02'")
+    assert stored.select("batch").distinct().count() == 1
+    files = stored.select("Hex", F.spark_partition_id().alias("p")).collect()
     assert [r.Hex for r in files] == sorted(r.Hex for r in files) or len({r.p for r in files}) > 1
 
 
@@ -56,14 +55,44 @@ def test_recluster_keeps_rows_appended_in_between(spark, tmp_path, monkeypatch):
         tables.append_flat(spark, flat, rows)
         assert tables.recluster_day(spark, flat, day).count() == times * one
 
-    listed, calls = tables._day_files, []
+    append, calls = tables.append_flat, []
 
-    def append_while_copying(*args):
+    def append_before_the_copy_shows(*args, **how):
         calls.append(args)
-        if len(calls) == 2:  # after the first copy, before the switch
-            tables.append_flat(spark, flat, rows)
-        return listed(*args)
+        append(spark, flat, rows)
+        seen = tables.read_flat(spark, flat).where(f"DMG = DATE'{day}'")
+        append(*args, **how)
+        assert seen.count() == 3 * one  # neither the copy nor a gap is seen yet
 
-    monkeypatch.setattr(tables, "_day_files", append_while_copying)
+    monkeypatch.setattr(tables, "append_flat", append_before_the_copy_shows)
     assert tables.recluster_day(spark, flat, day).count() == 3 * one
-    assert len(calls) == 3
+    assert len(calls) == 1
+
+
+def test_repeated_append_and_stopped_replacement_change_nothing(spark, tmp_path, monkeypatch):
+    flat, _ = tables.declare_fact_tables(spark, f"t_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    rows = sessions.flat_rows(sessions.assign_sessions(example_messages(spark)))
+    undated = rows.withColumn("DMG", F.lit(None).cast("date"))
+    for _ in range(2):
+        tables.append_flat(spark, flat, rows.union(undated), "import-1")
+    before = sorted(tables.read_flat(spark, flat).collect(), key=str)
+    assert len(before) == 16
+
+    hide, calls = tables._hide, []
+
+    def stop_at_the_last_step(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("lost")
+        hide(*args)
+
+    monkeypatch.setattr(tables, "_hide", stop_at_the_last_step)
+    try:
+        tables.replace_flat(spark, flat, ["/import-1"], undated.limit(3))
+    except RuntimeError:
+        pass
+    assert sorted(tables.read_flat(spark, flat).collect(), key=str) == before
+    monkeypatch.setattr(tables, "_hide", hide)
+    tables.replace_flat(spark, flat, ["/import-1"], undated.limit(3))
+    assert tables.read_flat(spark, flat).where("DMG IS NULL").count() == 3
+    assert tables.read_flat(spark, flat).count() == 11
