@@ -16,30 +16,32 @@ from skytrail.runtime import fresh_dir
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, ``row_key``: its place in the stored files.
+    """The rows of ``docs`` as ``document``, each with a number of its own, ``key``: its place in the stored files.
 
     Ids can be missing or repeated, so rows are told apart by this. Rows that aren't stored yet are.
+    Whatever ``docs`` calls its columns, they can't clash with the key, since they lie within ``document``.
     """
     try:
-        rows = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), place["file_path"].alias("file"), place["row_index"].alias("row"))
     except AnalysisException:
         path = fresh_dir(spark, "rows")
         docs.write.parquet(path)
         return _keyed(spark, spark.read.parquet(path))
-    names = sorted(r.row_file for r in rows.select("row_file").distinct().collect())
-    files = spark.createDataFrame(list(enumerate(names)), "file_number long, row_file string")
-    key = F.shiftleft("file_number", 40) + F.col("row_index")
-    return rows.join(F.broadcast(files), "row_file").select(*docs.columns, key.alias("row_key"))
+    names = sorted(r.file for r in rows.select("file").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(names)), "number long, file string")
+    return rows.join(F.broadcast(files), "file").select("document", (F.shiftleft("number", 40) + F.col("row")).alias("key"))
 
 
 def _as_id(rows: DataFrame) -> DataFrame:
-    """``rows`` with the row key for a doc_id, as the operators take them."""
-    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+    """The documents with their key for a doc_id, as the operators take them."""
+    read = [c for c in ("text", "lang") if c in rows.schema["document"].dataType.names]
+    return rows.select(F.col("key").alias("doc_id"), *(F.col(f"document.{c}") for c in read))
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of ``rows`` whose row key isn't a doc_id of ``rejected``."""
-    return rows.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
+    """The documents whose key isn't a doc_id of ``rejected``."""
+    return rows.join(rejected.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,11 +60,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one row of each near-duplicate class, that of smallest doc_id."""
     rows = _keyed(spark, docs)
-    classes = jaccard_join.join_near_duplicates(_as_id(rows)).select(F.col("doc_id").alias("row_key"), "class_id")
+    classes = jaccard_join.join_near_duplicates(_as_id(rows)).select(F.col("doc_id").alias("key"), "class_id")
     # A row without a doc_id is kept only if its whole class has none.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = classes.join(rows.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")
+    doc_id = F.col("document.doc_id")
+    first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "key"))
+    kept = classes.join(rows, "key").groupBy("class_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.key"), "key", "left_semi").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,8 +75,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs what is left into training sequences."""
-    return packing.pack(docs)
+    """Packs what is left into training sequences; each piece comes with its token ids."""
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES = [
