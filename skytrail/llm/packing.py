@@ -27,6 +27,8 @@ from skytrail.runtime import fresh_dir
 CAPACITY = 2048
 #: Id that ends every document.
 END = 0
+#: Text that the vocabulary holds as one id of its own, behind all others.
+MARK = "<|endoftext|>"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts by which the pieces of one length are counted, at least, and the pieces of such a part.
@@ -35,10 +37,12 @@ PARTS, PART_ROWS = 64, 100_000
 
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding(
-        "bytes", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
-    )
+    pairs = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={MARK: len(pairs)})
+
+
+def _ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    return encoding.encode(text, allowed_special="all") if MARK in text else encoding.encode_ordinary(text)
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -103,13 +107,13 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return out
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Packs every text of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     A document is its token ids and one end id; a null text counts as empty. Longer documents are cut
     into pieces of ``capacity`` tokens, the first of which may be shorter. Returns a row per piece:
     doc_id, piece, start (the document's tokens before it), length, ids_crc32 (of its ids as
-    little-endian 32-bit numbers), sequence_id and offset. Repeated rows are packed each; rows
+    little-endian 32-bit numbers), sequence_id and offset, and ``with_ids`` also ids. Repeated rows are packed each; rows
     without a doc_id too. ``tokenizer_dir`` holds the vocabulary and defaults to ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
@@ -117,21 +121,22 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None =
         ranks = spark.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
+                ids = np.array([*_ids(encoding, text.as_py() or ""), END], "<u4")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
-                rows += [(doc_id, k, a, b - a, crc32(ids[a:b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                rows += [(doc_id, k, a, b - a, crc32(ids[a:b]), ids[a:b])[: len(names)] for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    if with_ids:
+        names, types, schema = [*names, "ids"], [*types, pa.list_(pa.int32())], f"{schema}, ids array<int>"
     path = fresh_dir(spark, "pieces")
-    docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
-    ).write.parquet(path)
+    docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, schema).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -158,6 +163,5 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None =
                 [*names, "sequence_id", "offset"],
             )
 
-    return ranked.mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    )
+    placed = ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return placed.select(*names[:5], "sequence_id", "offset", *names[5:])

@@ -30,14 +30,15 @@ def test_plan_places_every_piece_without_overlap(counts):
 
 def test_documents_come_back_from_their_sequences(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [None, "", "héllo wörld", "some words " * 40, "some words " * 40, "x" * 500, "a b  c\n\n d's 12 " * 90]
+    texts = [None, "", "héllo wörld", "some words " * 40, "some words " * 40, "x" * 500, "a b  c\n\n d's 12 " * 90, "one<|endoftext|> two <|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1)], "doc_id long, text string, length int")
-    rows = packing.pack(docs, capacity=128).collect()
+    rows = packing.pack(docs, capacity=128, with_ids=True).collect()
+    assert packing.pack(docs, capacity=128).columns == packing.pack(docs, capacity=128, with_ids=True).columns[:-1]
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in [*enumerate(texts), (None, "no id")]}
     ends, pieces = defaultdict(list), defaultdict(int)
     for r in rows:
         part = ids[r.doc_id][r.start : r.start + r.length]
-        assert r.length == len(part) and r.ids_crc32 == crc32(np.array(part, "<u4").tobytes())
+        assert r.ids == part and r.length == len(part) and r.ids_crc32 == crc32(np.array(part, "<u4").tobytes())
         assert r.piece == 0 or r.length == 128
         ends[r.sequence_id].append((r.offset, r.offset + r.length))
         pieces[r.doc_id] += r.length
