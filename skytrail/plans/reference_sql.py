@@ -299,7 +299,7 @@ linked AS (
   FROM placed WHERE SessionID <> '' WINDOW w AS (PARTITION BY icao24, SessionID ORDER BY DMG, TMG, Lng, Lat)),
 flown AS (
   SELECT DMG, operator, sum({_km("lat_before", "lng_before", "Lat", "Lng")}) AS km
-  FROM linked JOIN operators USING (icao24) GROUP BY ALL),
+  FROM linked JOIN operators USING (icao24) WHERE lat_before IS NOT NULL GROUP BY ALL),
 counted AS (
   SELECT DMG, operator, count(DISTINCT lower(Hex)) AS aircraft, count(DISTINCT nullif(SessionID, '')) AS sessions, count(*) AS messages
   FROM facts JOIN operators ON icao24 = lower(Hex) WHERE DMG IS NOT NULL GROUP BY ALL)
@@ -335,3 +335,32 @@ latest AS (
   SELECT Hex, max(MG) AS last_seen, {", ".join(map(_newest, ["CS", "Alt", "GS", "Trk", "Sq", "position"]))}
   FROM positioned GROUP BY Hex)
 SELECT Hex, last_seen, CS, Alt, GS, Trk, Sq, position.MG AS position_time, position.Lat AS Lat, position.Lng AS Lng FROM latest"""
+
+
+def low_altitude_segments_nested(day: str, ceiling: int = 6500) -> str:
+    """Segments of the streamed sessions that start on a day, each session whole."""
+    return f"""WITH {ON_TIME_SESSIONS_CTE},
+pts AS (
+  SELECT Hex, session_start AS window_start, MG, Lng, Lat, Alt, {_POINT.format(lng="Lng", lat="Lat")} AS pt FROM sessioned
+  WHERE CAST(session_start AS DATE) = DATE '{day}' AND Lat IS NOT NULL AND Lng IS NOT NULL AND Alt < {ceiling}),
+linked AS (SELECT *, lag(pt) OVER (PARTITION BY Hex, window_start ORDER BY MG, Lng, Lat, Alt) AS prev FROM pts)
+SELECT Hex, window_start, Alt, CASE WHEN pt = prev THEN 'POINT(' || pt || ')' ELSE 'LINESTRING(' || pt || ', ' || prev || ')' END AS line
+FROM linked WHERE prev IS NOT NULL"""
+
+
+def top_flight_paths_nested(day: str, k: int = 100) -> str:
+    """The longest paths of the streamed sessions that start on a day, each session whole."""
+    return f"""WITH {ON_TIME_SESSIONS_CTE}, {REGISTRY_FOUR_CTE},
+pairs AS (
+  SELECT icao24, session_start AS window_start, operator, manufacturername, model, MG, Lng, Lat, Alt, {_POINT.format(lng="Lng", lat="Lat")} AS pt
+  FROM sessioned JOIN registry ON icao24 = lower(Hex)
+  WHERE CAST(session_start AS DATE) = DATE '{day}' AND Lat IS NOT NULL AND Lng IS NOT NULL AND operator <> ''),
+grouped AS (
+  SELECT icao24, window_start, operator, min(Alt) AS lowest, manufacturername, model, count(*) AS path_length,
+    list(pt ORDER BY MG, Lng, Lat, Alt ASC NULLS FIRST) AS pts
+  FROM pairs GROUP BY icao24, window_start, operator, manufacturername, model),
+collapsed AS (SELECT *, list_filter(pts, lambda x, i: i = 1 OR x <> pts[i - 1]) AS kept FROM grouped)
+SELECT icao24, window_start, operator, lowest, manufacturername, model,
+  CASE WHEN len(kept) = 1 THEN 'POINT(' || kept[1] || ')' ELSE 'LINESTRING(' || array_to_string(kept, ', ') || ')' END AS flightpath, path_length
+FROM collapsed
+ORDER BY path_length DESC, icao24, window_start, operator, manufacturername ASC NULLS FIRST, model ASC NULLS FIRST LIMIT {k}"""

@@ -36,6 +36,8 @@ CASES = {
     "operator_activity": R.OPERATOR_ACTIVITY,
     "unregistered_aircraft": R.UNREGISTERED_AIRCRAFT,
     "traffic_density_map": R.TRAFFIC_DENSITY,
+    "top_flight_paths_nested": R.top_flight_paths_nested(DAY),
+    "low_altitude_segments_nested": R.low_altitude_segments_nested(DAY),
 }
 
 
@@ -59,12 +61,3 @@ def test_nested_children_match_flat_rows(spark):
     children = sessions.unnest(nested).count()
     assert children == jobs.flat_sessions_replay(spark, folder).count()
     assert nested.select("Hex", "window_start").distinct().count() == nested.count()
-
-
-def test_nested_reports_count_whole_sessions(spark):
-    folder = os.path.join(data_root(), "sf0.01")
-    top = jobs.top_flight_paths_nested(spark, folder).collect()
-    assert len(top) == 100
-    assert all(r.window_start.date().isoformat() == DAY for r in top)
-    segments = jobs.low_altitude_segments_nested(spark, folder)
-    assert segments.where("Alt >= 6500").count() == 0
