@@ -41,28 +41,30 @@ def distance(p: Column, q: Column) -> Column:
 def count_terms(docs: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
     """Occurrences of the kept terms in each source, and those terms.
 
-    Returns lang, source, index and count (above 0), and index, lang and term. A term is counted together
-    with its language, so one vocabulary holds those of all languages. CountVectorizer gathers it on the
-    driver, which needs room for one string a kept term.
+    Returns lang, source, index and count (above 0), and lang, index and term. Each language has a vocabulary
+    of its own; CountVectorizer gathers it on the driver, which needs room for one language's kept terms.
     """
     spark = docs.sparkSession
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.array_remove(F.split(lower, BETWEEN), "")
-    found = docs.select(*GROUP, F.transform(terms, lambda t: F.concat("lang", F.lit("\0"), t)).alias("terms"))
-    # An empty vocabulary can't be fitted, so there is always one term of no language.
+    tokens = docs.select(*GROUP, F.array_remove(F.split(lower, BETWEEN), "").alias("terms"))
+    # An empty vocabulary can't be fitted, so each has one empty term.
     filler = spark.range(least_documents).select(F.array(F.lit("")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1)
-    model = vectorizer.fit(found.select("terms").union(filler))
-    path = fresh_dir(spark, "vocabulary")
-    model.save(path)
-    kept = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "term")).where("term != ''")
-    kept = kept.select(
-        "index", F.regexp_extract("term", r"^(?s:(.*))\x00", 1).alias("lang"), F.substring_index("term", "\0", -1).alias("term")
-    )
-    vector = F.unwrap_udt("vector")
-    entries = model.transform(found).select(*GROUP, F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
-    counts = entries.groupBy(*GROUP, "e.index").agg(F.sum(F.col("e.n").cast("long")).alias("count"))
-    return counts, kept
+    path = fresh_dir(spark, "term_counts")
+    spark.createDataFrame([], "lang string, source string, index int, count long").write.parquet(f"{path}/counts")
+    spark.createDataFrame([], "lang string, index int, term string").write.parquet(f"{path}/terms")
+    frequent = docs.groupBy("lang").count().where(F.col("count") >= least_documents)
+    for number, lang in enumerate(r.lang for r in frequent.collect()):
+        own = tokens.where(F.col("lang") == F.lit(lang))
+        model = vectorizer.fit(own.select("terms").union(filler))
+        model.save(f"{path}/model-{number}")
+        kept = spark.read.parquet(f"{path}/model-{number}/data").select(F.lit(lang).alias("lang"), F.posexplode("vocabulary").alias("index", "term"))
+        kept.where("term != ''").write.mode("append").parquet(f"{path}/terms")
+        vector = F.unwrap_udt("vector")
+        entries = model.transform(own).select("source", F.explode(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n"))).alias("e"))
+        counts = entries.groupBy("source", "e.index").agg(F.sum(F.col("e.n").cast("long")).alias("count"))
+        counts.select(F.lit(lang).alias("lang"), "source", "index", "count").write.mode("append").parquet(f"{path}/counts")
+    return spark.read.parquet(f"{path}/counts"), spark.read.parquet(f"{path}/terms")
 
 
 def _stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
@@ -95,10 +97,11 @@ def compare_sources(counts: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.sum(distance(p, q) - distance(p, ends[1]) - distance(ends[0], q) + distance(*ends)).alias("value"))
     )
 
-    def turned(rows: DataFrame) -> DataFrame:
-        return rows.select("lang", F.col("source_b").alias("source"), F.col("source").alias("source_b"), "value")
+    def both_ways(rows: DataFrame) -> DataFrame:
+        back = F.struct(F.col("source_b").alias("source"), F.col("source").alias("source_b"))
+        return rows.select("lang", F.inline(F.array(F.struct("source", "source_b"), back)), "value")
 
-    parts = neither.union(only_one).union(turned(only_one)).union(both).union(turned(both))
+    parts = neither.union(both_ways(only_one.union(both)))
     return parts.groupBy("lang", "source", F.col("source_b").alias("item")).agg(F.sum("value").alias("value"))
 
 
@@ -106,7 +109,7 @@ def typical_terms(counts: DataFrame, kept: DataFrame, languages: DataFrame) -> D
     """Terms whose share in a source is above that in its language: lang, source, item, value."""
     overall = counts.groupBy("lang", "index").agg(F.sum("count").alias("count")).join(languages, "lang")
     overall = overall.select("lang", "index", share(F.col("count"), F.col("total"), F.col("terms")).alias("q"))
-    known = overall.join(kept.select("index", F.col("term").alias("item")), "index")
+    known = overall.join(kept.withColumnRenamed("term", "item"), ["lang", "index"])
     return (
         counts.join(known, ["lang", "index"])
         .where("p > q")
@@ -125,15 +128,13 @@ def audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: in
     spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", *GROUP)))
     counts, kept = count_terms(docs, least_documents)
-    counts = _stored(spark, counts, "term_counts")
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     used = counts.groupBy(*GROUP).agg(F.count("*").alias("used"), F.sum("count").alias("total"))
     groups = docs.select(*GROUP).distinct().join(sizes, "lang", "left").join(used, GROUP, "left").na.fill(0)
     groups = _stored(spark, groups.withColumn("p0", share(F.lit(0).cast("long"), F.col("total"), F.col("terms"))), "sources")
     languages = groups.groupBy("lang").agg(F.first("terms").alias("terms"), F.sum("total").alias("total"))
-    shares = counts.join(groups.select(*GROUP, "total", "terms"), GROUP).select(
-        *GROUP, "index", "count", share(F.col("count"), F.col("total"), F.col("terms")).alias("p")
-    )
+    shares = counts.join(groups.select(*GROUP, "total", "terms"), GROUP)
+    shares = _stored(spark, shares.select(*GROUP, "index", "count", share(F.col("count"), F.col("total"), F.col("terms")).alias("p")), "shares")
     rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
     pairs = compare_sources(shares, groups).withColumn("rank", rank).withColumn("part", F.lit("pair"))
     terms = typical_terms(shares, kept, languages).withColumn("rank", rank).where(F.col("rank") <= top_terms).withColumn("part", F.lit("term"))
