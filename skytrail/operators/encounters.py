@@ -79,7 +79,8 @@ def close_encounters(
     cell = ["slot", "band", "cell"]
     homes = positions.select("*", F.floor(F.col("t") / span).alias("slot"), band.alias("band"), F.pmod(_cell(x, count), count).alias("cell"))
     crowded = homes.groupBy(*cell).agg(F.count("*").alias("size")).where(F.col("size") > cell_rows)
-    crowded = crowded.select(*cell, F.ceil(F.col("size") / cell_rows).alias("parts"))
+    # At most one row per ``cell_rows`` positions, so it goes to the positions and they stay where they are.
+    crowded = F.broadcast(crowded.select(*cell, F.ceil(F.col("size") / cell_rows).alias("parts")))
     parts = F.coalesce("parts", F.lit(1).cast("long"))
     homes = homes.join(crowded, cell, "left").withColumn("part", F.pmod(F.xxhash64("icao24", "t", "Lat"), parts)).drop("parts")
     # The later of two positions looks for the earlier one, so each pair is found once.
