@@ -6,7 +6,8 @@ nested fact tables receive the closed sessions of the feed (the rows the
 ingest streams write: every accepted message that is not late) plus the
 backfilled history, and the registry file is loaded once as Parquet. The
 tables live in a fresh database under the shared folder and are reused by
-later jobs in the same session.
+later jobs in the same session. Each is filled when a job first reads it, so a
+report over the flat table does not wait for the nested one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from skytrail.sources.tables import append_flat, append_nested, declare_fact_tab
 GAP_SECONDS = 60
 DELAY_SECONDS = 120
 
+_declared: dict[tuple[str, str], tuple[str, str]] = {}
 _built: dict[tuple[str, str], dict[str, str]] = {}
 
 
@@ -49,32 +51,44 @@ def ingested_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.assign_sessions(on_time(accepted_feed(spark, data_dir)))
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Names of the fact and registry tables built from ``data_dir`` (built on first use)."""
+def _fill(spark: SparkSession, data_dir: str, kind: str, flat: str, nested: str) -> str:
+    """Fill one table and return its name. After a failure it can be repeated."""
+    if kind == "registry":
+        path = fresh_dir(spark, "registry")
+        lookups.load_registry(spark, f"{data_dir}/registry_csv.parquet", path)
+        return path
+    if kind == "nested":
+        append_nested(spark, nested, sessions.nest(ingested_sessions(spark, data_dir)), "sessions")
+        return nested
+    append_flat(spark, flat, sessions.flat_rows(ingested_sessions(spark, data_dir), keep=("msg_id",)), "sessions")
+    append_flat(spark, flat, history.cast_history(spark.read.parquet(f"{data_dir}/flight_history.parquet")), "history")
+    return flat
+
+
+def warehouse(spark: SparkSession, data_dir: str, *kinds: str) -> dict[str, str]:
+    """Names of the tables built from ``data_dir``: ``flat``, ``nested`` and ``registry``, or those in ``kinds``.
+
+    Each is built on first use.
+    """
     use_utc(spark)
     key = (spark.sparkContext.applicationId, data_dir)
-    if key in _built:
-        return _built[key]
-    root = fresh_dir(spark, "warehouse")
-    database = f"flights_{uuid.uuid4().hex[:10]}"
-    flat, nested = declare_fact_tables(spark, database, root)
-    sessioned = ingested_sessions(spark, data_dir)
-    append_flat(spark, flat, sessions.flat_rows(sessioned, keep=("msg_id",)))
-    append_nested(spark, nested, sessions.nest(sessioned))
-    append_flat(spark, flat, history.cast_history(spark.read.parquet(f"{data_dir}/flight_history.parquet")))
-    registry_path = f"{root}/registry"
-    lookups.load_registry(spark, f"{data_dir}/registry_csv.parquet", registry_path)
-    _built[key] = {"flat": flat, "nested": nested, "registry": registry_path, "root": root}
-    return _built[key]
+    if key not in _declared:
+        root = fresh_dir(spark, "warehouse")
+        _declared[key] = declare_fact_tables(spark, f"flights_{uuid.uuid4().hex[:10]}", root)
+    names = _built.setdefault(key, {})
+    for kind in kinds or ("flat", "nested", "registry"):
+        if kind not in names:
+            names[kind] = _fill(spark, data_dir, kind, *_declared[key])
+    return names
 
 
 def flat_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_flat(spark, warehouse(spark, data_dir)["flat"])
+    return tables.read_flat(spark, warehouse(spark, data_dir, "flat")["flat"])
 
 
 def nested_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_nested(spark, warehouse(spark, data_dir)["nested"])
+    return tables.read_nested(spark, warehouse(spark, data_dir, "nested")["nested"])
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(warehouse(spark, data_dir)["registry"])
+    return spark.read.parquet(warehouse(spark, data_dir, "registry")["registry"])

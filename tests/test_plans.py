@@ -68,3 +68,13 @@ def test_nested_paths_need_no_shuffle_of_children(spark):
     text = plan_of(jobs.top_flight_paths_nested(spark, folder))
     assert "PartitionFilters: [isnotnull(window_date" in text
     assert "BroadcastExchange" in text
+
+
+def test_reports_over_the_flat_table_leave_the_nested_one_unbuilt(spark):
+    from skytrail.plans import warehouse
+
+    # Another spelling of the folder, so that no other test has built its tables.
+    folder = os.path.join(data_root(), "sf0.001", ".")
+    jobs.operator_activity(spark, folder).collect()
+    assert set(warehouse._built[(spark.sparkContext.applicationId, folder)]) == {"flat", "registry"}
+    assert warehouse.nested_facts(spark, folder).count() > 0
