@@ -58,7 +58,7 @@ def _fill(spark: SparkSession, data_dir: str, kind: str, flat: str, nested: str)
         lookups.load_registry(spark, f"{data_dir}/registry_csv.parquet", path)
         return path
     if kind == "nested":
-        append_nested(spark, nested, sessions.nest(ingested_sessions(spark, data_dir)), "sessions")
+        append_nested(spark, nested, sessions.nest(ingested_sessions(spark, data_dir)), "sessions", True)
         return nested
     append_flat(spark, flat, sessions.flat_rows(ingested_sessions(spark, data_dir), keep=("msg_id",)), "sessions")
     append_flat(spark, flat, history.cast_history(spark.read.parquet(f"{data_dir}/flight_history.parquet")), "history")

@@ -119,3 +119,17 @@ def test_text_file_replay(spark, tmp_path):
     flat = sessions.flat_rows(sessions.assign_sessions(acc, id_col=None)).collect()
     assert len(flat) == 9
     assert sum(r.SessionID == "A00001 2020-12-02 10:00:00.000000" for r in flat) == 5
+
+
+def test_sessions_come_out_clustered_after_two_shuffles(spark):
+    # The first sorts each piece of a session, the second brings its pieces together in the order of storage.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sessioned = example_messages(spark).withColumn("session_start", F.col("MG"))
+        plan = sessions.nest(sessioned)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 2 and "rangepartitioning" in exchanges[0]
+    # The texts that break ties stay behind.
+    assert "_text" not in exchanges[0]
