@@ -217,3 +217,11 @@ def test_folder_feed_out_of_publish_order(spark, tmp_path):
     job = ingest.IngestJob(spark, f"{tmp_path}/sbs_feed.parquet*", str(tmp_path / "work"), flat_table=flat, files_per_batch=1)
     ingest.replay(job)
     assert sorted(r.Hex for r in tables.read_flat(spark, flat).collect()) == ["A00001", "B00002", "C00003", "D00004"]
+
+
+def test_message_log_is_stored_compactly(spark, tmp_path):
+    job, _, _ = new_job(spark, tmp_path)
+    job.prepare()
+    job._take(spark.createDataFrame([(1, T0, bytearray(line("A00001", 0).encode()))], FEED_SCHEMA), 0)
+    files = [p.name for p in (tmp_path / "work" / "log").rglob("part-*.parquet")]
+    assert files and all(".zstd." in name for name in files)
