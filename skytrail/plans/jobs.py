@@ -126,7 +126,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recluster_day(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:
     """Rewrite one day of the flat fact table clustered on Hex; returns that day's rows."""
-    return tables.recluster_day(spark, wh.warehouse(spark, data_dir)["flat"], day)
+    return tables.recluster_day(spark, wh.warehouse(spark, data_dir, "flat")["flat"], day)
 
 
 def positions_for_day(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:

@@ -78,3 +78,11 @@ def test_reports_over_the_flat_table_leave_the_nested_one_unbuilt(spark):
     jobs.operator_activity(spark, folder).collect()
     assert set(warehouse._built[(spark.sparkContext.applicationId, folder)]) == {"flat", "registry"}
     assert warehouse.nested_facts(spark, folder).count() > 0
+
+
+def test_reclustering_builds_the_flat_table_only(spark):
+    from skytrail.plans import warehouse
+
+    folder = os.path.join(data_root(), "sf0.001", ".", ".")
+    jobs.recluster_day(spark, folder).collect()
+    assert set(warehouse._built[(spark.sparkContext.applicationId, folder)]) == {"flat"}
