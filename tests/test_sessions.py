@@ -133,3 +133,15 @@ def test_sessions_come_out_clustered_after_two_shuffles(spark):
     assert len(exchanges) == 2 and "rangepartitioning" in exchanges[0]
     # The texts that break ties stay behind.
     assert "_text" not in exchanges[0]
+
+
+def test_messages_of_equal_times_are_ordered_by_text(spark):
+    # Made-up messages of one instant that differ in a field before or after the times.
+    numbers = [("1", "20", "3"), ("1", "2", "3"), ("12", "1", "3"), ("01", "9", "3"), ("1", "2", "30"), ("1", "2", "03")]
+    when = "2026/05/12,10:00:00.000"
+    lines = [f"MSG,3,{sid},{aid},A00001,{fid},{when},{when},{cs},{alt},,,,,,,0,0,0,0" for sid, aid, fid in numbers for cs in ("", "B", "AB") for alt in (5, 40)]
+    alts = {text: (text.split(",")[10] or None, int(text.split(",")[11])) for text in lines}
+    df = spark.createDataFrame(list(enumerate(lines)), "msg_id long, line string")
+    nested = sessions.nest(sessions.assign_sessions(messages.accepted(messages.classify(df, payload="line")))).collect()
+    assert [[(c.CS, c.Alt) for c in r.transponder] for r in nested] == [[alts[text] for text in sorted(lines)]]
+    assert str(nested[0].SID) == str(int(max(lines).split(",")[2]))

@@ -1,8 +1,12 @@
 """Ingest streams over small feeds written file by file."""
 
 import datetime as dt
+import json
 import random
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -225,3 +229,32 @@ def test_message_log_is_stored_compactly(spark, tmp_path):
     job._take(spark.createDataFrame([(1, T0, bytearray(line("A00001", 0).encode()))], FEED_SCHEMA), 0)
     files = [p.name for p in (tmp_path / "work" / "log").rglob("part-*.parquet")]
     assert files and all(".zstd." in name for name in files)
+
+
+def test_waiting_messages_are_not_parsed_again(spark, tmp_path, monkeypatch):
+    job, flat, nested = new_job(spark, tmp_path)
+    job.prepare()
+    rows = [(k, T0 + dt.timedelta(seconds=k), bytearray(line("A00001", k).encode())) for k in range(3)]
+    job._take(spark.createDataFrame(rows, FEED_SCHEMA), 0)
+    monkeypatch.setattr(messages, "classify", lambda *args: 1 / 0)
+    job.finish()
+    assert [r.TMG for r in tables.read_flat(spark, flat).orderBy("TMG").collect()] == [f"10:00:0{k}.000000" for k in range(3)]
+    assert [len(r.transponder) for r in tables.read_nested(spark, nested).collect()] == [3]
+
+
+PRINTING = """
+from pyspark.sql import SparkSession
+from skytrail.streaming import ingest
+
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").getOrCreate()
+records = spark.range(0, 400, 1, 8).selectExpr("to_json(struct(id, repeat('x', 50000) AS filler))")
+ingest._print_in_tasks(records)
+spark.stop()
+"""
+
+
+def test_tasks_print_whole_records(tmp_path):
+    root = Path(__file__).resolve().parents[1]
+    run = subprocess.run([sys.executable, "-c", PRINTING], cwd=root, stderr=subprocess.PIPE, text=True, timeout=300, check=True)
+    printed = [text[text.index('{"id"') :] for text in run.stderr.splitlines() if '{"id"' in text]
+    assert sorted(json.loads(text)["id"] for text in printed) == list(range(400))
